@@ -127,6 +127,11 @@ INGEST_ZONE_LOOKUP = LAYERS + "SELECT LocationID, Borough, Zone, service_zone FR
 
 CLEAN_TRIPS = LAYERS + f"SELECT {SILVER_COLUMNS} FROM silver"
 
+# The staged run returns the stored silver, which equals the cleaned trips.
+RUN_EARNINGS_STAGES = CLEAN_TRIPS
+
+REPLACE_MONTHS = LAYERS + f"SELECT {SILVER_COLUMNS}, source_month FROM silver"
+
 CLEAN_TRIPS_VALID_PASSENGERS = LAYERS + f"""
 SELECT {SILVER_COLUMNS} FROM silver
 WHERE passenger_count IS NULL OR passenger_count BETWEEN 1 AND 6"""
@@ -492,6 +497,8 @@ ALL = {
     "ingest_monthly_trips": INGEST_MONTHLY_TRIPS,
     "ingest_zone_lookup": INGEST_ZONE_LOOKUP,
     "clean_trips": CLEAN_TRIPS,
+    "run_earnings_stages": RUN_EARNINGS_STAGES,
+    "replace_months": REPLACE_MONTHS,
     "clean_trips_valid_passengers": CLEAN_TRIPS_VALID_PASSENGERS,
     "trips_between_dates": TRIPS_BETWEEN_DATES,
     "earnings_by_zone": EARNINGS_BY_ZONE,
