@@ -59,6 +59,12 @@ def month_of_file(source_file: str | Column = "source_file") -> Column:
     return F.nullif(F.regexp_extract(col(source_file), r"(\d{4}-\d{2})", 1), F.lit(""))
 
 
+def month_in_name(name: str) -> str:
+    """The ``YYYY-MM`` written in a file name, for plans made on the driver."""
+    m = re.search(r"(\d{4}-\d{2})", name)
+    return m.group(1) if m else ""
+
+
 def month_text(date: str | Column) -> Column:
     """A date's month as ``yyyy-MM`` text."""
     return F.date_format(col(date), "yyyy-MM")

@@ -14,14 +14,12 @@ all-or-nothing, so a rerun over the same input yields the same tables.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from farelens.functions.columns import MONTHLY_FILE_GLOB
+from farelens.functions.columns import MONTHLY_FILE_GLOB, month_in_name
 from farelens.operators.cleaning import clean_trips
 from farelens.plans import inputs, reports
 from farelens.plans.diagnostics import deliveries_to_load
@@ -31,7 +29,7 @@ from farelens.sources.deliveries import (
     ranked_deliveries,
     with_bronze_columns,
 )
-from farelens.sources.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, ZONE_SCHEMA
+from farelens.sources.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_MONTH_SCHEMA, ZONE_SCHEMA
 from farelens.sources.tables import TableStore, new_version, shared_root
 from farelens.sources.zones import parse_zone_lines
 
@@ -40,9 +38,6 @@ ZONES_TABLE = "zones"
 SILVER_TABLE = "clean_trips"
 LOAD_RUNS_TABLE = "load_runs"
 
-SILVER_MONTH_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("source_month", T.StringType())])
-
-
 @dataclass
 class IngestReport:
     """Rows written per delivered file by one ingest."""
@@ -86,16 +81,10 @@ def ingest_trips(store: TableStore, rows: DataFrame, pattern: str = MONTHLY_FILE
     chosen = store.spark.createDataFrame([(d["source_file"], d["delivered_at"]) for d in catalog],
                                          "source_file string, delivered_at timestamp_ntz")
     bronze = with_bronze_columns(rows.join(F.broadcast(chosen), ["source_file", "delivered_at"], "left_semi"))
-    file_months = {d["source_file"]: month_of_file_text(d["source_file"]) for d in catalog}
+    file_months = {d["source_file"]: month_in_name(d["source_file"]) for d in catalog}
     return IngestReport(_write_months(store, BRONZE_TABLE, bronze, file_months))
 
 
-def month_of_file_text(name: str) -> str:
-    """The ``YYYY-MM`` of a file name, computed on the driver for the load plan."""
-    m = re.search(r"(\d{4}-\d{2})", name)
-    return m.group(1) if m else ""
-
-
 def ingest_zones(store: TableStore, zone_lines: DataFrame) -> int:
     """Parse the zone CSV lines and replace the stored zones; returns rows written."""
     obs = Observation("rows_zones")
@@ -157,7 +146,7 @@ def replace_months(store: TableStore, rows: DataFrame, zones: DataFrame,
     if not catalog:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
     for rank in range(1, max(d["arrival_rank"] for d in catalog) + 1):
-        files = {d["source_file"]: month_of_file_text(d["source_file"])
+        files = {d["source_file"]: month_in_name(d["source_file"])
                  for d in catalog if d["arrival_rank"] == rank}
         delivered = with_bronze_columns(deliveries_of_rank(rows, "arrival_rank", rank, pattern))
         silver = clean_trips(delivered, zones, keep=("source_month",))

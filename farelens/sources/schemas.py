@@ -59,6 +59,10 @@ SILVER_SCHEMA = T.StructType([
 
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 
+# Silver as stored: every row keeps the month of the file it came from, so a
+# month can be replaced when its file is delivered again.
+SILVER_MONTH_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("source_month", T.StringType())])
+
 
 def sql_type_name(dtype: T.DataType) -> str:
     """Short SQL name of a type: int, bigint, double, string, timestamp_ntz."""
