@@ -154,6 +154,35 @@ def replace_months(store: TableStore, rows: DataFrame, zones: DataFrame,
     return read_silver(store, with_month=True)
 
 
+def register_layers(store: TableStore) -> list[str]:
+    """Register the stored layers as temporary views for SQL.
+
+    Views: ``raw_trips`` (bronze), ``zones``, ``clean_trips`` (silver) and
+    ``gold_<report>`` for each stored report. Returns the names registered.
+    """
+    names = []
+    present = {
+        "raw_trips": (bool(store.month_owners(BRONZE_TABLE)), read_bronze),
+        "zones": (store.exists(ZONES_TABLE), read_zones),
+        "clean_trips": (bool(store.month_owners(SILVER_TABLE)), read_silver),
+    }
+    for view, (stored, reader) in present.items():
+        if stored:
+            reader(store).createOrReplaceTempView(view)
+            names.append(view)
+    for name in reports.REPORTS:
+        if store.exists(f"gold_{name}"):
+            store.read(f"gold_{name}").createOrReplaceTempView(f"gold_{name}")
+            names.append(f"gold_{name}")
+    return names
+
+
+def query(store: TableStore, text: str) -> DataFrame:
+    """Run SQL over the stored layers (see :func:`register_layers`)."""
+    register_layers(store)
+    return store.spark.sql(text)
+
+
 def record_run(store: TableStore, run_rows: list[tuple]) -> None:
     """Append outcomes to the run log table kept beside the tables."""
     spark = store.spark

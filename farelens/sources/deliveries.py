@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, glob_to_regex, is_monthly_file, month_of_file
-from farelens.operators.broadcast import bounded_broadcast
+from farelens.operators.broadcast import bounded_broadcast, collect_bounded
 from farelens.sources.schemas import BRONZE_COLUMNS, DELIVERY_COLUMNS, TRIP_INPUT_TYPES
 
 
@@ -154,10 +154,13 @@ def latest_delivery_rows(rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB) -> D
     """
     latest = (delivery_list(monthly_rows(rows, pattern))
               .groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at")))
-    latest = bounded_broadcast(latest)
-    if latest.isEmpty():
+    found = collect_bounded(latest)
+    if found is None:
+        return rows.join(latest, list(DELIVERY_COLUMNS), "left_semi")
+    if not found:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
-    return rows.join(latest, list(DELIVERY_COLUMNS), "left_semi")
+    small = F.broadcast(rows.sparkSession.createDataFrame(found, latest.schema))
+    return rows.join(small, list(DELIVERY_COLUMNS), "left_semi")
 
 
 def deliveries_of_rank(rows: DataFrame, rank_col: str, rank: int,

@@ -182,3 +182,12 @@ def test_zone_csv_file_reads_the_same(spark, odd_dir, scratch):
     from_lines = parse_zone_lines(inputs.zone_lines(spark, odd_dir))
     assert from_file.schema == ZONE_SCHEMA
     assert sorted(map(tuple, from_file.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
+
+
+def test_sql_over_stored_layers(spark, small_dir, scratch):
+    store = TableStore(spark, scratch)
+    stages.run(store, inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir))
+    got = stages.query(store, "SELECT count(*) AS n FROM clean_trips").first()["n"]
+    assert got == inputs.silver(spark, small_dir).count()
+    top = stages.query(store, "SELECT pickup_zone FROM gold_earnings_by_zone").count()
+    assert top == reports.earnings_by_zone(inputs.silver(spark, small_dir)).count()
