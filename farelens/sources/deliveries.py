@@ -179,6 +179,16 @@ def with_bronze_columns(rows: DataFrame, keep_tags: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def bronze_from_files(spark: SparkSession, data_dir: str, pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:
+    """Bronze trips read straight from a folder of monthly Parquet files.
+
+    A folder holds each file name once, so every file is the latest delivery
+    of its name and no delivery has to be picked: the rows need no scan of
+    their tags and no join.
+    """
+    return with_bronze_columns(read_trip_files(spark, data_dir, pattern))
+
+
 def bronze_trips(rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:
     """The bronze trips: every row of the latest delivery of each monthly file.
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.plans import inputs, reports, stages
-from farelens.sources.deliveries import NoMonthlyFiles, bronze_trips, read_trip_files
+from farelens.sources.deliveries import NoMonthlyFiles, bronze_from_files, bronze_trips, read_trip_files
 from farelens.sources.schemas import BRONZE_COLUMNS, ZONE_SCHEMA
 from farelens.sources.tables import TableStore
 from farelens.sources.zones import parse_zone_lines, read_zone_csv
@@ -64,6 +64,8 @@ def test_several_months_and_schema_drift(spark, scratch):
                           ("2023-02", dt.date(2023, 1, 31)), ("2023-02", dt.date(2023, 2, 1))], key=repr)
     assert dict(bronze.dtypes)["VendorID"] == "bigint"
     assert dict(bronze.dtypes)["passenger_count"] == "double"
+    direct = bronze_from_files(spark, data)
+    assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, bronze.collect()), key=repr)
 
 
 def test_no_matching_file_is_an_error(spark, scratch):
