@@ -152,8 +152,8 @@ def latest_delivery_rows(rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB) -> D
 
     Raises :class:`NoMonthlyFiles` when no delivered file is monthly.
     """
-    latest = (delivery_list(monthly_rows(rows, pattern))
-              .groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at")))
+    latest = (monthly_rows(rows, pattern).groupBy("source_file")
+              .agg(F.max("delivered_at").alias("delivered_at")))
     found = collect_bounded(latest)
     if found is None:
         return rows.join(latest, list(DELIVERY_COLUMNS), "left_semi")
