@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, month_in_name
+from farelens.operators.broadcast import collect_bounded
 from farelens.operators.cleaning import clean_trips
 from farelens.plans import inputs, reports
 from farelens.plans.diagnostics import deliveries_to_load
@@ -38,18 +39,27 @@ ZONES_TABLE = "zones"
 SILVER_TABLE = "clean_trips"
 LOAD_RUNS_TABLE = "load_runs"
 
+
 @dataclass
 class IngestReport:
     """Rows written per delivered file by one ingest."""
     rows_per_file: dict[str, int] = field(default_factory=dict)
 
 
+# Most file deliveries a load plan may list on the driver.
+MAX_DELIVERIES = 100_000
+
+
 def _delivery_catalog(rows: DataFrame, pattern: str) -> list:
     """The monthly deliveries with their ranks, as a short driver-side list.
 
-    One row per file delivery (file metadata, never trip rows).
+    One row per file delivery (file metadata, never trip rows), checked
+    against :data:`MAX_DELIVERIES`.
     """
-    return ranked_deliveries(rows, pattern).collect()
+    found = collect_bounded(ranked_deliveries(rows, pattern), MAX_DELIVERIES)
+    if found is None:
+        raise ValueError(f"more than {MAX_DELIVERIES} file deliveries; load them in several runs")
+    return found
 
 
 def _write_months(store: TableStore, table: str, df: DataFrame, file_months: dict[str, str],
@@ -200,7 +210,9 @@ def resume_ingest(store: TableStore, rows: DataFrame, log: DataFrame,
     Months already loaded are left untouched. Each outcome is recorded in the
     run log table. Returns the deliveries that were loaded.
     """
-    todo = deliveries_to_load(rows, log, pattern).collect()
+    todo = collect_bounded(deliveries_to_load(rows, log, pattern), MAX_DELIVERIES)
+    if todo is None:
+        raise ValueError(f"more than {MAX_DELIVERIES} deliveries to load; load them in several runs")
     if todo:
         try:
             report = ingest_trips(store, rows, pattern, files=[d["source_file"] for d in todo])
