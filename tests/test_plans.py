@@ -111,3 +111,21 @@ def test_headline_has_one_line_per_topic_with_rows(spark, request, sample):
     if reports.hourly_rate_by_route(silver).count():
         want.append("route")
     assert topics == sorted(want)
+
+
+def test_repartitioning_changes_no_report(spark, odd_dir):
+    from compare import normalize
+    silver = inputs.silver(spark, odd_dir)
+    spread = silver.repartition(7, "trip_id")
+    for name, fn in reports.REPORTS.items():
+        assert normalize(fn(silver).collect()) == normalize(fn(spread).collect()), name
+
+
+def test_consecutive_date_ranges_unite_to_the_span(spark, small_dir):
+    from compare import normalize
+    d = dt.date
+    whole = jobs.trips_between_dates_job(spark, small_dir, d(2023, 1, 1), d(2023, 2, 28))
+    parts = (jobs.trips_between_dates_job(spark, small_dir, d(2023, 1, 1), d(2023, 1, 31))
+             .unionByName(jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 2, 28))))
+    assert normalize(whole.collect()) == normalize(parts.collect())
+    assert jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 1, 1)).count() == 0
