@@ -492,6 +492,73 @@ FROM latest
 WHERE NOT EXISTS (SELECT 1 FROM load_log g WHERE g.status = 'succeeded'
                   AND g.source_file = latest.source_file AND g.delivered_at = latest.delivered_at)"""
 
+
+HEADLINE_ADVICE = LAYERS + f""", hour AS (
+    SELECT 'hour' AS topic, CAST(pickup_hour AS VARCHAR) AS choice, 'avg_earnings' AS measure,
+           avg_earnings AS value
+    FROM ({_HOUR_REPORT}) WHERE avg_earnings IS NOT NULL
+    ORDER BY avg_earnings DESC, pickup_hour LIMIT 1
+), day AS (
+    SELECT 'day', day_name, 'avg_earnings', avg_earnings
+    FROM (SELECT dayname(pickup_date) AS day_name, dayofweek(pickup_date) + 1 AS day_num,
+                 {_r('avg(total_earnings)')} AS avg_earnings FROM silver GROUP BY 1, 2)
+    WHERE avg_earnings IS NOT NULL ORDER BY avg_earnings DESC, day_num LIMIT 1
+), payment AS (
+    SELECT 'payment', payment_method, 'avg_earnings', avg_earnings
+    FROM ({_PAY_REPORT}) WHERE avg_earnings IS NOT NULL
+    ORDER BY avg_earnings DESC, payment_method, trips DESC LIMIT 1
+), route AS (
+    SELECT 'route', coalesce(pickup_zone, '') || ' -> ' || coalesce(dropoff_zone, ''),
+           'effective_hourly_rate', effective_hourly_rate
+    FROM (SELECT pickup_zone, dropoff_zone, {_HOURLY}
+          FROM plausible WHERE pickup_zone IS NOT NULL
+          GROUP BY pickup_zone, dropoff_zone HAVING count(*) >= 100)
+    ORDER BY effective_hourly_rate DESC NULLS LAST, pickup_zone NULLS LAST, dropoff_zone NULLS LAST LIMIT 1
+), distance AS (
+    SELECT 'distance', distance_range, 'pct_of_total', pct_of_total
+    FROM (SELECT distance_range, trips, {_r('100.0 * trips / sum(trips) OVER ()', 1)} AS pct_of_total
+          FROM ({_DISTANCE}))
+    ORDER BY trips DESC, {_BAND_ORDER} LIMIT 1
+), zone AS (
+    SELECT 'zone', pickup_zone, 'total_revenue', total_revenue
+    FROM (SELECT pickup_zone, pickup_borough, {_r('sum(total_earnings)')} AS total_revenue
+          FROM silver WHERE pickup_zone IS NOT NULL GROUP BY 1, 2)
+    ORDER BY total_revenue DESC NULLS LAST, pickup_zone NULLS LAST, pickup_borough NULLS LAST LIMIT 1
+)
+SELECT * FROM hour UNION ALL SELECT * FROM day UNION ALL SELECT * FROM payment
+UNION ALL SELECT * FROM route UNION ALL SELECT * FROM distance UNION ALL SELECT * FROM zone"""
+
+FILE_SCHEMA_CHECK = """
+WITH layout AS (
+    SELECT table_name AS layout, lower(column_name) AS col,
+           CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END
+               AS found_type
+    FROM information_schema.columns WHERE table_name IN ('trip_records', 'legacy_trips')
+), wanted(column_name, want) AS (VALUES
+    ('VendorID', 'bigint'), ('tpep_pickup_datetime', 'timestamp_ntz'),
+    ('tpep_dropoff_datetime', 'timestamp_ntz'), ('passenger_count', 'double'),
+    ('trip_distance', 'double'), ('PULocationID', 'bigint'), ('DOLocationID', 'bigint'),
+    ('payment_type', 'bigint'), ('fare_amount', 'double'), ('tip_amount', 'double'),
+    ('total_amount', 'double')
+), deliveries AS (
+    SELECT DISTINCT source_file, delivered_at, 'trip_records' AS layout FROM trip_records
+    WHERE source_file GLOB 'yellow_tripdata_*.parquet'
+    UNION ALL
+    SELECT DISTINCT source_file, delivered_at, 'legacy_trips' FROM legacy_trips
+    WHERE source_file GLOB 'yellow_tripdata_*.parquet'
+), current_files AS (
+    SELECT source_file, layout FROM deliveries d
+    WHERE delivered_at = (SELECT max(delivered_at) FROM deliveries d2 WHERE d2.source_file = d.source_file)
+)
+SELECT c.source_file, w.column_name, l.found_type,
+       CASE WHEN l.found_type IS NULL THEN 'missing' WHEN l.found_type = w.want THEN 'ok'
+            WHEN (l.found_type = 'int' AND w.want IN ('bigint', 'double'))
+              OR (l.found_type = 'bigint' AND w.want = 'double') THEN 'widen'
+            ELSE 'invalid' END AS status
+FROM current_files c CROSS JOIN wanted w
+LEFT JOIN layout l ON l.layout = c.layout AND l.col = lower(w.column_name)"""
+
 # Every reference query, by job name.
 ALL = {
     "ingest_monthly_trips": INGEST_MONTHLY_TRIPS,
@@ -544,4 +611,6 @@ ALL = {
     "monthly_file_inventory": MONTHLY_FILE_INVENTORY,
     "load_run_status": LOAD_RUN_STATUS,
     "resume_ingest_after_stop": RESUME_INGEST_AFTER_STOP,
+    "headline_advice": HEADLINE_ADVICE,
+    "file_schema_check": FILE_SCHEMA_CHECK,
 }
