@@ -18,12 +18,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, month_in_name
 from farelens.operators.broadcast import collect_bounded
-from farelens.operators.cleaning import clean_trips
+from farelens.operators.cleaning import clean_trips, rejected_trips
 from farelens.plans import inputs, reports
-from farelens.plans.diagnostics import deliveries_to_load
+from farelens.plans.diagnostics import bronze_rows_per_day, deliveries_to_load
 from farelens.sources.deliveries import (
     NoMonthlyFiles,
     deliveries_of_rank,
@@ -38,6 +39,9 @@ BRONZE_TABLE = "bronze_trips"
 ZONES_TABLE = "zones"
 SILVER_TABLE = "clean_trips"
 LOAD_RUNS_TABLE = "load_runs"
+QUARANTINE_TABLE = "rejected_trips"
+
+REJECTED_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
 @dataclass
@@ -116,14 +120,24 @@ def read_silver(store: TableStore, with_month: bool = False) -> DataFrame:
 
 
 def clean(store: TableStore, passengers: tuple[float, float] | None = None) -> int:
-    """Rebuild silver from stored bronze and zones; returns rows written."""
+    """Rebuild silver from stored bronze and zones; returns rows written.
+
+    The bronze rows the cleaning drops go to a quarantine table beside
+    silver, each with the first rule it fails.
+    """
     months = sorted(store.month_owners(BRONZE_TABLE))
-    silver = clean_trips(read_bronze(store), read_zones(store), passengers=passengers,
-                         keep=("source_month",))
+    bronze = read_bronze(store)
+    silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month",))
     counts = _write_months(store, SILVER_TABLE, silver, {m: m for m in months})
+    _write_months(store, QUARANTINE_TABLE, rejected_trips(bronze), {m: m for m in months})
     return sum(counts.values())
 
 
+def read_quarantine(store: TableStore) -> DataFrame:
+    """Bronze rows the cleaning dropped, with the first rule each fails."""
+    return store.read_months(QUARANTINE_TABLE, REJECTED_SCHEMA)
+
+
 def analyze(store: TableStore) -> dict[str, DataFrame]:
     """Compute the seven reports from stored silver and store each as a gold table."""
     silver = read_silver(store)
@@ -271,3 +285,19 @@ def resume_ingest_after_stop_job(spark: SparkSession, data_dir: str) -> DataFram
     """Load the deliveries no earlier run loaded, record outcomes, list them."""
     store = _store(spark, "resume")
     return resume_ingest(store, inputs.trip_rows(spark, data_dir), inputs.load_log(spark, data_dir))
+
+
+def rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and clean into a fresh store; returns the quarantine table."""
+    store = _store(spark, "quarantine")
+    ingest_trips(store, inputs.trip_rows(spark, data_dir))
+    ingest_zones(store, inputs.zone_lines(spark, data_dir))
+    clean(store)
+    return read_quarantine(store).select(*REJECTED_SCHEMA.fieldNames())
+
+
+def bronze_rows_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a fresh store; returns the rows of each stored partition."""
+    store = _store(spark, "partitions")
+    ingest_trips(store, inputs.trip_rows(spark, data_dir))
+    return bronze_rows_per_day(read_bronze(store))

@@ -37,20 +37,52 @@ def _resolve(df: DataFrame, name: str) -> str | None:
     return None
 
 
+class LayoutError(ValueError):
+    """Raised when a file layout lacks a trip column or holds it in a type
+    that does not convert to the bronze type without loss."""
+
+
+# Found type -> bronze type conversions that lose nothing.
+WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double")}
+
+
+def layout_status(found_type: str | None, bronze_type: str) -> str:
+    """``ok``, ``widen``, ``missing`` or ``invalid`` for one column."""
+    if found_type is None:
+        return "missing"
+    if found_type == bronze_type:
+        return "ok"
+    if (found_type, bronze_type) in WIDENINGS:
+        return "widen"
+    return "invalid"
+
+
+def check_layout(schema) -> None:
+    """Raise :class:`LayoutError` when a trip column is missing or invalid."""
+    found = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
+    bad = []
+    for name, dtype in TRIP_INPUT_TYPES.items():
+        status = layout_status(found.get(name.lower()), dtype.simpleString())
+        if status in ("missing", "invalid"):
+            bad.append(f"{name} ({status}: {found.get(name.lower())})")
+    if bad:
+        raise LayoutError("file layout cannot be loaded: " + ", ".join(bad))
+
+
 def cast_to_trip_layout(df: DataFrame) -> DataFrame:
     """Select the delivery tags and trip columns, cast to the bronze types.
 
     Columns are found without regard to case, so older layouts (``int`` ids,
     ``bigint`` passenger counts, differently cased fee columns) all land on one
-    schema. Other columns are dropped here, before any shuffle.
+    schema. The layout is checked first (see :func:`check_layout`), so a load
+    stops before writing anything. Other columns are dropped here, before any
+    shuffle.
     """
+    check_layout(df.schema)
     cols = [F.col(c).cast("string" if c == "source_file" else "timestamp_ntz").alias(c)
             for c in DELIVERY_COLUMNS]
     for name, dtype in TRIP_INPUT_TYPES.items():
-        found = _resolve(df, name)
-        if found is None:
-            raise ValueError(f"trip column {name} is missing from the input layout")
-        cols.append(F.col(found).cast(dtype).alias(name))
+        cols.append(F.col(_resolve(df, name)).cast(dtype).alias(name))
     return df.select(*cols)
 
 

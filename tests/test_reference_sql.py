@@ -20,6 +20,8 @@ STORING = {
     "run_earnings_stages": stages.run_earnings_stages_job,
     "replace_months": stages.replace_months_job,
     "resume_ingest_after_stop": stages.resume_ingest_after_stop_job,
+    "rejected_trips": stages.rejected_trips_job,
+    "bronze_rows_per_day": stages.bronze_rows_per_day_job,
 }
 
 

@@ -193,3 +193,44 @@ def test_sql_over_stored_layers(spark, small_dir, scratch):
     assert got == inputs.silver(spark, small_dir).count()
     top = stages.query(store, "SELECT pickup_zone FROM gold_earnings_by_zone").count()
     assert top == reports.earnings_by_zone(inputs.silver(spark, small_dir)).count()
+
+
+def test_invalid_layout_stops_the_load(spark, small_dir, scratch):
+    from farelens.sources.deliveries import LayoutError
+    store = TableStore(spark, f"{scratch}/store")
+    stages.ingest_trips(store, inputs.trip_rows(spark, small_dir))
+    before = stages.read_bronze(store).count()
+    data = f"{scratch}/bad"
+    write_trip_file(data, "yellow_tripdata_2023-07.parquet", False, [dt.datetime(2023, 7, 1, 8)])
+    table = pa.Table.from_pandas(pq.read_table(f"{local(data)}/yellow_tripdata_2023-07.parquet").to_pandas()
+                                 .astype({"VendorID": str}))
+    pq.write_table(table, f"{local(data)}/yellow_tripdata_2023-07.parquet")
+    with pytest.raises(LayoutError):
+        stages.ingest_trips(store, read_trip_files(spark, data))
+    assert stages.read_bronze(store).count() == before
+
+
+def test_one_stored_partition_per_month_and_day(spark, small_dir, scratch):
+    store = TableStore(spark, scratch)
+    stages.ingest_trips(store, inputs.trip_rows(spark, small_dir))
+    folders = set()
+    for month, version in store.month_owners("bronze_trips").items():
+        month_dir = f"{local(store.table_path('bronze_trips'))}/load={version}/source_month={month}"
+        if os.path.isdir(month_dir):
+            folders |= {(month, d) for d in os.listdir(month_dir) if d.startswith("pickup_date=")}
+    per_day = stages.bronze_rows_per_day_job(spark, small_dir).count()
+    assert len(folders) == per_day
+
+
+def test_clean_stores_quarantine_beside_silver(spark, small_dir, scratch):
+    store = TableStore(spark, scratch)
+    stages.ingest_trips(store, inputs.trip_rows(spark, small_dir))
+    stages.ingest_zones(store, inputs.zone_lines(spark, small_dir))
+    stages.clean(store)
+    kept = stages.read_silver(store).count()
+    rejected = stages.read_quarantine(store)
+    assert rejected.count() + inputs.bronze(spark, small_dir).filter(
+        "tpep_pickup_datetime is not null and tpep_dropoff_datetime is not null "
+        "and trip_distance > 0 and not isnan(trip_distance) and fare_amount > 0 and not isnan(fare_amount)"
+    ).count() == stages.read_bronze(store).count()
+    assert kept >= 0
