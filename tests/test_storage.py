@@ -233,4 +233,4 @@ def test_clean_stores_quarantine_beside_silver(spark, small_dir, scratch):
         "tpep_pickup_datetime is not null and tpep_dropoff_datetime is not null "
         "and trip_distance > 0 and not isnan(trip_distance) and fare_amount > 0 and not isnan(fare_amount)"
     ).count() == stages.read_bronze(store).count()
-    assert kept >= 0
+    assert kept == inputs.silver(spark, small_dir).count()
