@@ -119,14 +119,32 @@ def read_silver(store: TableStore, with_month: bool = False) -> DataFrame:
     return df if with_month else df.select(*SILVER_COLUMNS)
 
 
-def clean(store: TableStore, passengers: tuple[float, float] | None = None) -> int:
-    """Rebuild silver from stored bronze and zones; returns rows written.
+def stale_months(store: TableStore) -> list[str]:
+    """Months whose silver is older than their bronze load or the zone table.
 
-    The bronze rows the cleaning drops go to a quarantine table beside
-    silver, each with the first rule it fails.
+    Versions are clock-ordered, so a month needs cleaning when its bronze
+    load, or the current zone table, was written after its silver load.
     """
-    months = sorted(store.month_owners(BRONZE_TABLE))
-    bronze = read_bronze(store)
+    bronze = store.month_owners(BRONZE_TABLE)
+    silver = store.month_owners(SILVER_TABLE)
+    zones = store.versions(ZONES_TABLE)
+    zones_version = zones[-1] if zones else ""
+    return sorted(m for m, v in bronze.items() if silver.get(m, "") < max(v, zones_version))
+
+
+def clean(store: TableStore, passengers: tuple[float, float] | None = None,
+          rebuild: bool = False) -> int:
+    """Clean stored bronze into silver; returns rows written.
+
+    Only months whose bronze or zones changed since their silver was written
+    are cleaned (all of them with ``rebuild``), so a run after one corrected
+    delivery rewrites one month. The bronze rows the cleaning drops go to a
+    quarantine table beside silver, each with the first rule it fails.
+    """
+    months = sorted(store.month_owners(BRONZE_TABLE)) if rebuild else stale_months(store)
+    if not months:
+        return 0
+    bronze = read_bronze(store).filter(F.col("source_month").isin(months))
     silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month",))
     counts = _write_months(store, SILVER_TABLE, silver, {m: m for m in months})
     _write_months(store, QUARANTINE_TABLE, rejected_trips(bronze), {m: m for m in months})

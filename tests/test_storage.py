@@ -234,3 +234,21 @@ def test_clean_stores_quarantine_beside_silver(spark, small_dir, scratch):
         "and trip_distance > 0 and not isnan(trip_distance) and fare_amount > 0 and not isnan(fare_amount)"
     ).count() == stages.read_bronze(store).count()
     assert kept == inputs.silver(spark, small_dir).count()
+
+
+def test_clean_rewrites_only_changed_months(spark, small_dir, scratch):
+    store = TableStore(spark, scratch)
+    rows = inputs.trip_rows(spark, small_dir)
+    stages.ingest_trips(store, rows)
+    stages.ingest_zones(store, inputs.zone_lines(spark, small_dir))
+    stages.clean(store)
+    first = store.month_owners("clean_trips")
+    assert stages.stale_months(store) == []
+    assert stages.clean(store) == 0
+    stages.ingest_trips(store, rows, files=["yellow_tripdata_2023-02.parquet"])
+    assert stages.stale_months(store) == ["2023-02"]
+    stages.clean(store)
+    second = store.month_owners("clean_trips")
+    assert {m for m in first if first[m] != second[m]} == {"2023-02"}
+    assert sorted(map(tuple, stages.read_silver(store).collect()), key=repr) == \
+        sorted(map(tuple, inputs.silver(spark, small_dir).collect()), key=repr)
