@@ -53,42 +53,124 @@ def _plausible(minutes: tuple[int, int]) -> Column:
     return F.col("trip_duration_minutes").between(*minutes)
 
 
+def _measures(cond: Column | None = None, suffix: str = "") -> list[Column]:
+    """Unrounded per-group measures over all rows, or only rows meeting ``cond``.
+
+    ``n`` counts rows; ``sum_*`` and ``avg_*`` skip nulls, for earnings (e),
+    distance (d), tip (t) and duration in minutes (m). Every report is
+    finished from these columns, whether its rows were filtered before
+    grouping or counted conditionally in a shared grouping.
+    """
+    def over(name: str) -> Column:
+        return F.col(name) if cond is None else F.when(cond, F.col(name))
+
+    n = F.count(F.lit(1)) if cond is None else F.count_if(cond)
+    return [n.alias(f"n{suffix}"),
+            F.sum(over("total_earnings")).alias(f"sum_e{suffix}"),
+            F.avg(over("total_earnings")).alias(f"avg_e{suffix}"),
+            F.sum(over("trip_distance")).alias(f"sum_d{suffix}"),
+            F.avg(over("trip_distance")).alias(f"avg_d{suffix}"),
+            F.avg(over("tip_amount")).alias(f"avg_t{suffix}"),
+            F.avg(over("trip_duration_minutes")).alias(f"avg_m{suffix}")]
+
+
+def _m(name: str, suffix: str) -> Column:
+    return F.col(f"{name}{suffix}")
+
+
+def _rate(suffix: str) -> Column:
+    return hourly_rate(_m("avg_e", suffix), _m("avg_m", suffix))
+
+
+# --- finishing: from grouped measures to report rows -----------------------
+
+def _zone_report(g: DataFrame, limit: int, s: str = "") -> DataFrame:
+    rows = g.filter(F.col("pickup_zone").isNotNull()).select(
+        "pickup_zone", "pickup_borough", _m("n", s).alias("trips"),
+        _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
+        _r(_m("avg_d", s)).alias("avg_distance"), _r(_m("avg_t", s)).alias("avg_tip"))
+    return top_k(rows, "total_revenue", ["pickup_zone", "pickup_borough"], limit)
+
+
+def _hour_report(g: DataFrame, s: str = "") -> DataFrame:
+    return (g.select("pickup_hour", _m("n", s).alias("trips"),
+                     _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
+                     _r(_m("avg_d", s)).alias("avg_distance"), _r(_m("avg_m", s)).alias("avg_duration_min"))
+            .orderBy(F.asc_nulls_last("pickup_hour")))
+
+
+def _band_report(g: DataFrame, s: str = "") -> DataFrame:
+    return (g.select("distance_range", "_band", _m("n", s).alias("trips"),
+                     _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
+                     _r(_m("sum_d", s)).alias("total_distance"),
+                     _r(safe_ratio(_m("avg_e", s), _m("avg_d", s))).alias("revenue_per_mile"))
+            .orderBy("_band").drop("_band"))
+
+
+def _payment_report(g: DataFrame, labels: dict[int, str], other: str, s: str = "") -> DataFrame:
+    rows = g.select("payment_type", _m("n", s).alias("trips"),
+                    _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
+                    _r(_m("avg_t", s)).alias("avg_tip"),
+                    _r(safe_ratio(100.0 * _m("avg_t", s), _m("avg_e", s))).alias("tip_percentage"))
+    return (rows.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("payment_type"))
+                .select(payment_label("payment_type", labels, other).alias("payment_method"),
+                        "trips", "total_revenue", "avg_earnings", "avg_tip", "tip_percentage"))
+
+
+def _day_report(g: DataFrame, s: str = "") -> DataFrame:
+    return (g.select("day_name", "day_num", _m("n", s).alias("trips"),
+                     _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
+                     _r(_m("avg_t", s)).alias("avg_tip"), _r(_m("avg_d", s)).alias("avg_distance"))
+            .orderBy(F.asc_nulls_last("day_num")))
+
+
+def _rate_rows(g: DataFrame, keys: Sequence[str], min_trips: int, with_tip: bool,
+               s: str = "") -> DataFrame:
+    """Hourly-rate rows of groups with a pickup zone and at least ``min_trips``."""
+    cols = [*keys, _m("n", s).alias("trips"), _r(_m("avg_e", s)).alias("avg_fare"),
+            _r(_m("avg_m", s), 1).alias("avg_duration_min"), _r(_rate(s)).alias("effective_hourly_rate")]
+    if with_tip:
+        cols.append(_r(_m("avg_t", s)).alias("avg_tip"))
+    return (g.filter(F.col("pickup_zone").isNotNull() & (_m("n", s) >= max(min_trips, 1)))
+            .select(*cols))
+
+
+def _route_rows(g: DataFrame, keys: Sequence[str], s: str = "") -> DataFrame:
+    """Directed routes with both zones, their unrounded mean and reported measures."""
+    return (g.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
+                     & (_m("n", s) > 0))
+            .select(*keys, _m("n", s).alias("trips"), _m("avg_e", s).alias("_mean_earnings"),
+                    _r(_m("avg_e", s)).alias("avg_earnings"), _r(_m("avg_t", s)).alias("avg_tip"),
+                    _r(_m("avg_d", s), 1).alias("avg_miles"), _r(_rate(s)).alias("hourly_rate")))
+
+
+def _band_keys(edges: Sequence[float] = DISTANCE_EDGES, labels: Sequence[str] = DISTANCE_LABELS):
+    return [distance_band("trip_distance", edges, labels).alias("distance_range"),
+            distance_band_index("trip_distance", edges).alias("_band")]
+
+
+def _day_keys():
+    return [weekday_name("pickup_date").alias("day_name"), weekday_number("pickup_date").alias("day_num")]
+
+
 # --- the seven reports ------------------------------------------------------
 
 def earnings_by_zone(trips: DataFrame, limit: int = 20) -> DataFrame:
     """Top pickup zones by total revenue."""
-    agg = (trips.filter(F.col("pickup_zone").isNotNull())
-           .groupBy("pickup_zone", "pickup_borough")
-           .agg(_n().alias("trips"),
-                _r(F.sum("total_earnings")).alias("total_revenue"),
-                _r(F.avg("total_earnings")).alias("avg_earnings"),
-                _r(F.avg("trip_distance")).alias("avg_distance"),
-                _r(F.avg("tip_amount")).alias("avg_tip")))
-    return top_k(agg, "total_revenue", ["pickup_zone", "pickup_borough"], limit)
+    g = (trips.filter(F.col("pickup_zone").isNotNull())
+         .groupBy("pickup_zone", "pickup_borough").agg(*_measures()))
+    return _zone_report(g, limit)
 
 
 def earnings_by_hour(trips: DataFrame) -> DataFrame:
     """Trips, revenue, earnings, distance and duration per pickup hour."""
-    return (trips.groupBy("pickup_hour")
-            .agg(_n().alias("trips"),
-                 _r(F.sum("total_earnings")).alias("total_revenue"),
-                 _r(F.avg("total_earnings")).alias("avg_earnings"),
-                 _r(F.avg("trip_distance")).alias("avg_distance"),
-                 _r(F.avg("trip_duration_minutes")).alias("avg_duration_min"))
-            .orderBy(F.asc_nulls_last("pickup_hour")))
+    return _hour_report(trips.groupBy("pickup_hour").agg(*_measures()))
 
 
 def trip_distance_analysis(trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES,
                            labels: Sequence[str] = DISTANCE_LABELS) -> DataFrame:
     """Earnings and revenue per mile in distance bands, shortest band first."""
-    return (trips.groupBy(distance_band("trip_distance", edges, labels).alias("distance_range"),
-                          distance_band_index("trip_distance", edges).alias("_band"))
-            .agg(_n().alias("trips"),
-                 _r(F.sum("total_earnings")).alias("total_revenue"),
-                 _r(F.avg("total_earnings")).alias("avg_earnings"),
-                 _r(F.sum("trip_distance")).alias("total_distance"),
-                 _r(safe_ratio(F.avg("total_earnings"), F.avg("trip_distance"))).alias("revenue_per_mile"))
-            .orderBy("_band").drop("_band"))
+    return _band_report(trips.groupBy(*_band_keys(edges, labels)).agg(*_measures()))
 
 
 def payment_type_analysis(trips: DataFrame, labels: dict[int, str] = PAYMENT_LABELS,
@@ -98,15 +180,7 @@ def payment_type_analysis(trips: DataFrame, labels: dict[int, str] = PAYMENT_LAB
     Grouping is by code, so every unlisted code (and null) gives its own
     row reading ``other``.
     """
-    agg = (trips.groupBy("payment_type")
-           .agg(_n().alias("trips"),
-                _r(F.sum("total_earnings")).alias("total_revenue"),
-                _r(F.avg("total_earnings")).alias("avg_earnings"),
-                _r(F.avg("tip_amount")).alias("avg_tip"),
-                _r(safe_ratio(100.0 * F.avg("tip_amount"), F.avg("total_earnings"))).alias("tip_percentage")))
-    return (agg.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("payment_type"))
-               .select(payment_label("payment_type", labels, other).alias("payment_method"),
-                       "trips", "total_revenue", "avg_earnings", "avg_tip", "tip_percentage"))
+    return _payment_report(trips.groupBy("payment_type").agg(*_measures()), labels, other)
 
 
 def payment_three_way(trips: DataFrame) -> DataFrame:
@@ -115,23 +189,18 @@ def payment_three_way(trips: DataFrame) -> DataFrame:
 
 
 def _hourly_rate_groups(trips: DataFrame, keys: Sequence[str], minutes: tuple[int, int],
-                        with_tip: bool) -> DataFrame:
-    measures = [_n().alias("trips"),
-                _r(F.avg("total_earnings")).alias("avg_fare"),
-                _r(F.avg("trip_duration_minutes"), 1).alias("avg_duration_min"),
-                _r(hourly_rate(F.avg("total_earnings"), F.avg("trip_duration_minutes"))).alias("effective_hourly_rate")]
-    if with_tip:
-        measures.append(_r(F.avg("tip_amount")).alias("avg_tip"))
-    return (trips.filter(F.col("pickup_zone").isNotNull() & _plausible(minutes))
-            .groupBy(*keys).agg(*measures))
+                        with_tip: bool, min_trips: int) -> DataFrame:
+    g = (trips.filter(F.col("pickup_zone").isNotNull() & _plausible(minutes))
+         .groupBy(*keys).agg(*_measures()))
+    return _rate_rows(g, keys, min_trips, with_tip)
 
 
 def hourly_rate_by_zone(trips: DataFrame, minutes: tuple[int, int] = PLAUSIBLE_MINUTES,
                         min_trips: int = 1000, limit: int = 15) -> DataFrame:
     """Busy pickup zones ranked by effective hourly earnings."""
     keys = ["pickup_zone", "pickup_borough"]
-    agg = _hourly_rate_groups(trips, keys, minutes, True).filter(F.col("trips") >= min_trips)
-    return top_k(agg, "effective_hourly_rate", keys, limit)
+    return top_k(_hourly_rate_groups(trips, keys, minutes, True, min_trips),
+                 "effective_hourly_rate", keys, limit)
 
 
 def hourly_rate_by_zone_per_month(trips: DataFrame, minutes: tuple[int, int] = PLAUSIBLE_MINUTES,
@@ -139,9 +208,8 @@ def hourly_rate_by_zone_per_month(trips: DataFrame, minutes: tuple[int, int] = P
     """The hourly-rate zone ranking computed separately for each pickup month."""
     keys = ["pickup_zone", "pickup_borough"]
     monthly = trips.withColumn("pickup_month", month_text("pickup_date"))
-    agg = (_hourly_rate_groups(monthly, ["pickup_month", *keys], minutes, True)
-           .filter(F.col("trips") >= min_trips))
-    return top_k_per_group(agg, "pickup_month", "effective_hourly_rate", keys, limit)
+    rows = _hourly_rate_groups(monthly, ["pickup_month", *keys], minutes, True, min_trips)
+    return top_k_per_group(rows, "pickup_month", "effective_hourly_rate", keys, limit)
 
 
 def hourly_rate_by_route(trips: DataFrame, to: str = "dropoff_zone",
@@ -150,8 +218,8 @@ def hourly_rate_by_route(trips: DataFrame, to: str = "dropoff_zone",
     """Routes from a pickup zone to ``to`` (a dropoff zone or borough)
     ranked by effective hourly earnings; a null destination is a group."""
     keys = ["pickup_zone", to]
-    agg = _hourly_rate_groups(trips, keys, minutes, False).filter(F.col("trips") >= min_trips)
-    return top_k(agg, "effective_hourly_rate", keys, limit)
+    return top_k(_hourly_rate_groups(trips, keys, minutes, False, min_trips),
+                 "effective_hourly_rate", keys, limit)
 
 
 def hourly_rate_zone_to_borough(trips: DataFrame, **kw) -> DataFrame:
@@ -161,15 +229,10 @@ def hourly_rate_zone_to_borough(trips: DataFrame, **kw) -> DataFrame:
 
 def _route_groups(trips: DataFrame, keys: Sequence[str], minutes: tuple[int, int]) -> DataFrame:
     """Directed routes with their unrounded mean and the reported measures."""
-    return (trips.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
-                         & _plausible(minutes))
-            .groupBy(*keys)
-            .agg(_n().alias("trips"),
-                 F.avg("total_earnings").alias("_mean_earnings"),
-                 _r(F.avg("total_earnings")).alias("avg_earnings"),
-                 _r(F.avg("tip_amount")).alias("avg_tip"),
-                 _r(F.avg("trip_distance"), 1).alias("avg_miles"),
-                 _r(hourly_rate(F.avg("total_earnings"), F.avg("trip_duration_minutes"))).alias("hourly_rate")))
+    g = (trips.filter(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
+                      & _plausible(minutes))
+         .groupBy(*keys).agg(*_measures()))
+    return _route_rows(g, keys)
 
 
 def _well_paid_band(routes: DataFrame, min_trips: int, max_trips: int, min_avg: float) -> DataFrame:
@@ -233,14 +296,7 @@ def route_volume_distribution(trips: DataFrame, minutes: tuple[int, int] = PLAUS
 
 def day_of_week_analysis(trips: DataFrame) -> DataFrame:
     """Trips, revenue, earnings, tip and distance per weekday, Sunday first."""
-    return (trips.groupBy(weekday_name("pickup_date").alias("day_name"),
-                          weekday_number("pickup_date").alias("day_num"))
-            .agg(_n().alias("trips"),
-                 _r(F.sum("total_earnings")).alias("total_revenue"),
-                 _r(F.avg("total_earnings")).alias("avg_earnings"),
-                 _r(F.avg("tip_amount")).alias("avg_tip"),
-                 _r(F.avg("trip_distance")).alias("avg_distance"))
-            .orderBy(F.asc_nulls_last("day_num")))
+    return _day_report(trips.groupBy(*_day_keys()).agg(*_measures()))
 
 
 # --- further views of the same trips ----------------------------------------
@@ -417,6 +473,48 @@ REPORTS = {
 }
 
 
-def analyze(trips: DataFrame) -> dict[str, DataFrame]:
-    """All seven reports over the same silver trips, lazily."""
-    return {name: fn(trips) for name, fn in REPORTS.items()}
+def analyze(trips: DataFrame, minutes: tuple[int, int] = PLAUSIBLE_MINUTES) -> dict[str, DataFrame]:
+    """All seven reports from one pass over the trips.
+
+    One grouping-sets aggregate computes every report's groups in a single
+    scan and shuffle; filters on group keys apply afterwards and the
+    duration rule becomes a conditional measure. The grouped rows (one per
+    zone, route, hour, band, payment code and weekday, so bounded by the zone
+    list) are checkpointed once; each report is then finished from them with
+    its default thresholds, exactly as when it runs alone.
+    """
+    sets = {
+        "zone": ["pickup_zone", "pickup_borough"],
+        "hour": ["pickup_hour"],
+        "band": ["distance_range", "_band"],
+        "payment": ["payment_type"],
+        "route": ["pickup_zone", "dropoff_zone"],
+        "day": ["day_name", "day_num"],
+    }
+    keyed = trips.select("pickup_zone", "pickup_borough", "dropoff_zone", "pickup_hour", "payment_type",
+                         *_band_keys(), *_day_keys(), "total_earnings", "trip_distance", "tip_amount",
+                         "trip_duration_minutes")
+    all_keys = list(dict.fromkeys(k for keys in sets.values() for k in keys))
+    groups = (keyed.groupingSets([list(k) for k in sets.values()], *all_keys)
+              .agg(F.grouping_id().alias("_gid"), *_measures(), *_measures(_plausible(minutes), "_p"))
+              .checkpoint())
+
+    def rows(name: str) -> DataFrame:
+        gid = 0
+        for k in all_keys:
+            gid = (gid << 1) | (0 if k in sets[name] else 1)
+        return groups.filter(F.col("_gid") == gid)
+
+    zone_keys, route_keys = ["pickup_zone", "pickup_borough"], ["pickup_zone", "dropoff_zone"]
+    return {
+        "earnings_by_zone": _zone_report(rows("zone"), 20),
+        "earnings_by_hour": _hour_report(rows("hour")),
+        "trip_distance_analysis": _band_report(rows("band")),
+        "payment_type_analysis": _payment_report(rows("payment"), PAYMENT_LABELS, PAYMENT_OTHER),
+        "hourly_rate_by_zone": top_k(_rate_rows(rows("zone"), zone_keys, 1000, True, "_p"),
+                                     "effective_hourly_rate", zone_keys, 15),
+        "underserved_routes": top_k(_well_paid_band(_route_rows(rows("route"), route_keys, "_p"),
+                                                    100, 2000, 30),
+                                    "hourly_rate", route_keys, 15),
+        "day_of_week_analysis": _day_report(rows("day")),
+    }

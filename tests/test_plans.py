@@ -129,3 +129,15 @@ def test_consecutive_date_ranges_unite_to_the_span(spark, small_dir):
              .unionByName(jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 2, 28))))
     assert normalize(whole.collect()) == normalize(parts.collect())
     assert jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 1, 1)).count() == 0
+
+
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_one_pass_analyze_equals_each_report_alone(spark, request, sample):
+    from compare import normalize
+    silver = inputs.silver(spark, request.getfixturevalue(sample))
+    shared = reports.analyze(silver)
+    assert set(shared) == set(reports.REPORTS)
+    for name, fn in reports.REPORTS.items():
+        alone = fn(silver)
+        assert shared[name].columns == alone.columns, name
+        assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in alone.collect()], name
