@@ -67,12 +67,13 @@ def _delivery_catalog(rows: DataFrame, pattern: str) -> list:
 
 
 def _write_months(store: TableStore, table: str, df: DataFrame, file_months: dict[str, str],
-                  version: str | None = None) -> dict[str, int]:
+                  version: str | None = None, by_day: bool = True) -> dict[str, int]:
     """Replace the months of ``file_months`` (file -> month) and count rows per file."""
     months = sorted(set(file_months.values()))
     obs = Observation(f"rows_{table}")
     counted = df.observe(obs, *[F.count_if(F.col("source_month") == m).alias(m) for m in months])
-    store.replace_months(table, counted, months, version=version)
+    store.replace_months(table, counted, months, version=version,
+                         partition_by=("pickup_date",) if by_day else ())
     got = obs.get if months else {}
     return {f: int(got.get(m, 0)) for f, m in file_months.items()}
 
@@ -147,7 +148,8 @@ def clean(store: TableStore, passengers: tuple[float, float] | None = None,
     bronze = read_bronze(store).filter(F.col("source_month").isin(months))
     silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month",))
     counts = _write_months(store, SILVER_TABLE, silver, {m: m for m in months})
-    _write_months(store, QUARANTINE_TABLE, rejected_trips(bronze), {m: m for m in months})
+    # Rejected rows are few; one folder per month keeps their files large.
+    _write_months(store, QUARANTINE_TABLE, rejected_trips(bronze), {m: m for m in months}, by_day=False)
     return sum(counts.values())
 
 
