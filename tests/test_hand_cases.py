@@ -188,3 +188,25 @@ def test_empty_trips_give_empty_reports(spark, silver):
         assert fn(empty).count() == 0, name
     assert rows(reports.route_volume_distribution(empty)) == [
         ("under", 0, 0, 0), ("within", 0, 0, 0), ("over", 0, 0, 0)]
+
+
+def test_quality_profile_counts(spark):
+    from farelens.plans.diagnostics import quality_profile
+    zones = spark.createDataFrame(ZONES, ZONE_SCHEMA)
+    got = {r["issue"]: (r["n_rows"], r["pct"]) for r in quality_profile(bronze_of(spark, TRIPS), zones).collect()}
+    assert got == {
+        "null_pickup": (1, 8.33), "null_dropoff": (1, 8.33), "bad_distance": (2, 16.67),
+        "bad_fare": (2, 16.67), "bad_passenger_count": (2, 16.67), "unmapped_zone": (2, 16.67),
+        "dropped": (6, 50.0), "kept": (6, 50.0),
+    }
+
+
+def test_hot_zone_is_combined_before_the_shuffle(spark):
+    # Made-up trips: one pickup zone holds a third of all rows.
+    specs = [("Hot", "A", 10, 20.0)] * 3000 + [(f"Z{i}", "A", 10, 20.0) for i in range(6000)]
+    df = _trips(spark, specs).repartition(8)
+    report = reports.earnings_by_zone(df, limit=3)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") >= 2
+    top = rows(report)
+    assert top[0][:3] == ("Hot", "B", 3000)
