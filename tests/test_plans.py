@@ -141,3 +141,21 @@ def test_one_pass_analyze_equals_each_report_alone(spark, request, sample):
         alone = fn(silver)
         assert shared[name].columns == alone.columns, name
         assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in alone.collect()], name
+
+
+def test_join_falls_back_beyond_broadcast_bound(spark, small_dir, monkeypatch):
+    """Above the row bound the zones are joined by shuffle, with the same rows."""
+    from compare import normalize
+    from farelens.operators import broadcast, cleaning
+    bronze, zones = inputs.bronze(spark, small_dir), inputs.zones(spark, small_dir)
+    small = cleaning.clean_trips(bronze, zones)
+    monkeypatch.setattr(cleaning, "bounded_broadcast",
+                        lambda df: broadcast.bounded_broadcast(df, max_rows=10))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = cleaning.clean_trips(bronze, zones)
+        plan = plan_of(big)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert normalize(big.collect()) == normalize(small.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
