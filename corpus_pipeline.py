@@ -53,7 +53,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: documents repeated so that small sources count for more, in random order."""
-    return mixed(docs)
+    return mixed(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 STAGES = [

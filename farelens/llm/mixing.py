@@ -24,13 +24,16 @@ def _poisson_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          names=["source", "rate", "chances"])
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: float = 1.0, smoothing: float = 0.5, seed: int = 0) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: float = 1.0, smoothing: float = 0.5, seed: int = 0,
+          length: str | None = None) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in random order.
 
     ``weights`` gives each source's share of the characters of the mix; a source
     that it lacks leaves the mix. Without ``weights``, shares follow the
     source's size to the power ``smoothing``, which lifts small sources. The mix
-    has ``size`` times the characters of ``docs``.
+    has ``size`` times the characters of ``docs``. ``length`` may name a column
+    that holds each text's characters, so that they need not be counted again;
+    a null there counts as none.
 
     A source's mean repetition rate is its target over its size. A document's
     number of copies is the Poisson quantile of a number hashed from its
@@ -45,7 +48,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: flo
     partitions and sorted within them by ``place``, a hash of document and copy.
     """
     own = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
-    sizes = docs.groupBy("source").agg(F.sum(F.length("text")).alias("chars")).where("chars > 0")
+    sizes = docs.groupBy("source").agg(F.sum(F.col(length) if length else F.length("text")).alias("chars")).where("chars > 0")
     if weights is None:
         share = F.pow("chars", F.lit(smoothing))
     else:
@@ -57,16 +60,16 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: flo
                    .mapInArrow(_poisson_tables, "source string, rate double, chances array<double>"), "rates")
 
     kept = [c for c in docs.columns if c not in ("rate", "copy", "place")]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), own.alias("own"))
-    chance = (F.shiftrightunsigned("own", 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("chances", lambda c: c <= F.col("chance")))
-    dealt = (rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).withColumn("chance", chance)
-             .withColumn("copies", copies).where("copies > 0")
-             .select("row.*", "rate", "own", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-             .withColumn("place", F.xxhash64("own", "copy", F.lit(seed + 1))).drop("own"))
+    rates = rates.select(F.struct("source", "rate", "chances").alias("_mix"))
+    chance = (F.shiftrightunsigned(own, 11) + 0.5) / float(1 << 53)
+    copies = F.size(F.filter("_mix.chances", lambda c: c <= F.col("_chance")))
+    dealt = (docs.select(*(F.col(f"`{c}`") for c in kept)).withColumns({"_chance": chance, "_own": own})
+             .join(rates, F.col("source").eqNullSafe(F.col("_mix.source"))).withColumn("_copies", copies).where("_copies > 0")
+             .select(*(F.col(f"`{c}`") for c in kept), F.col("_mix.rate").alias("rate"), "_own", F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+             .withColumn("place", F.xxhash64("_own", "copy", F.lit(seed + 1))).drop("_own"))
     return dealt.repartition("place").sortWithinPartitions("place")
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table mixed with small sources lifted."""
-    return mixed(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return mixed(spark.read.parquet(f"{data_dir}/documents.parquet"), length="n_chars")
