@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.words import byte_set, hash_spans, passes, runs_of, split_words, text_bytes
+from farelens.llm.words import byte_set, hash_spans, passes, runs_of, small_batches, split_words, text_bytes
 
 #: Template words in a window; a shorter question is one window of its own length.
 WINDOW = 8
@@ -71,10 +71,15 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     number = digit[words.starts]
     after_number = np.concatenate(([False], number[:-1])) & ~opens
-    unit = after_number & np.isin(words.hashes, _UNIT_HASHES)
+    unit = np.zeros(n, dtype=bool)
+    maybe = np.flatnonzero(after_number)
+    unit[maybe] = np.isin(words.hashes[maybe], _UNIT_HASHES)
     name = _UPPER[data[words.starts]] & ~_UPPER[data[words.ends - 1]] & ~opens & ~number & ~unit
-    values = np.where(number | unit | name, words.hashes | np.uint64(1), np.uint64(0))
-    hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words.hashes)
+    hashes, values = words.hashes.copy(), np.zeros(n, dtype=np.uint64)
+    for slot, placeholder in ((number, _NUMBER), (unit, _UNIT), (name, _NAME)):
+        at = np.flatnonzero(slot)
+        values[at] = words.hashes[at] | np.uint64(1)
+        hashes[at] = placeholder
     kept = ~(name & np.concatenate(([False], name[:-1])))
     first = np.concatenate(([0], np.cumsum(kept)))[words.first]
     return hashes[kept], values[kept], first
@@ -99,7 +104,7 @@ def _slots(values: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         lengths = np.diff(templates(batch.column("text"))[2])
         for n in range(SHORTEST, WINDOW + 1):
             column = pa.array([x if m == n or m > n == WINDOW else None for x, m in zip(batch.column("text").to_pylist(), lengths, strict=True)], pa.string())
@@ -115,7 +120,7 @@ def _document_windows(lengths: list[int], bits: np.ndarray):
     """Windows of documents that pass the filter, with the values in their slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for n in lengths:
                 runs, at, text, values = _windows(batch.column("text"), n)
                 hit = np.flatnonzero(passes(bits, runs, _FILTER_BITS))

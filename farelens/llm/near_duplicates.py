@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
 from farelens.llm.scratch import stored
-from farelens.llm.words import mix, shingle_sets
+from farelens.llm.words import mix, shingle_sets, small_batches
 
 #: 40 bands of 6 values miss a pair of similarity 0.8 five times in a million.
 BANDS, BAND_VALUES = 40, 6
@@ -58,7 +58,7 @@ def _sign(words: int, bands: int, values: int):
     permutations = mix(np.arange(1, bands * values // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, names, keys = [], [], []
             known: dict[bytes, np.ndarray] = {}
             for shingles in shingle_sets(batch.column("text"), words):
@@ -82,7 +82,7 @@ def _pack(words: int):
     """Full shingle sets of the rows whose text has the set that they are joined for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [x.tobytes() if set_digest(x) == want else None
                       for x, want in zip(shingle_sets(batch.column("text"), words), batch.column("set_id").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.words import HashTable, byte_set, hash_spans, mix, split_words, text_bytes
+from farelens.llm.words import HashTable, byte_set, hash_spans, mix, small_batches, split_words, text_bytes
 
 #: At most this many labelled texts of each class are used for fitting.
 TRAINING_ROWS = 4000
@@ -41,15 +41,15 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, text = _features(batch.column("text"))
         order = np.argsort(text, kind="stable")
         parts = np.split(hashes[order].view(np.int64), np.cumsum(np.bincount(text, minlength=batch.num_rows))[:-1])
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([np.unique(x) for x in parts], pa.list_(pa.int64()))], names=["toxic", "features"])
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 5.0, swap_penalty: float = 10.0,
-        steps: int = 400, shrink: float = 2e-4) -> tuple[HashTable, float]:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 4.0, swap_penalty: float = 1.0,
+        steps: int = 1000, shrink: float = 2e-4) -> tuple[HashTable, float]:
     """Weights of features and the intercept, from each text's distinct features.
 
     Only features whose frequency differs between the classes by ``evidence``
@@ -73,35 +73,37 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 5.0, sw
     chosen = np.flatnonzero((np.abs(of_bad / bad - (of_all - of_bad) / good) > evidence * error) | np.isin(keys, identity))
     place = np.full(len(keys), -1)
     place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(texts), len(chosen)), dtype=np.float32)
+    x = np.zeros((len(texts), len(chosen) + 1), dtype=np.float32)
+    x[:, -1] = 1  # the intercept
     used = place[column] >= 0
     x[row[used], place[column[used]]] = 1
-    named = np.isin(keys[chosen], identity)
-    # A swap takes the text's terms out and puts the next term in: the score changes by their weights alone.
-    groups = np.flatnonzero(named)
-    swapped = x[x[:, named].any(axis=1)][:, named] if len(groups) > 1 else np.zeros((0, len(groups)), np.float32)
-    change = swapped - np.roll(swapped, 1, axis=1)
-
-    balance = np.where(toxic > 0, 0.5 / bad, 0.5 / good)
-    weights, intercept = np.zeros(len(chosen)), 0.0
-    rate = 4.0 / (float(np.einsum("ij,ij,i->", x, x, balance)) + 1 + 8 * swap_penalty * bool(len(change)))
-    ahead, previous = weights, weights
+    # A swap takes a text's terms out and puts others in: the score changes by their weights alone.
+    groups = np.flatnonzero(np.isin(keys[chosen], identity))
+    named = x[:, groups]
+    named = named[named.any(axis=1)]
+    change = named - np.roll(named, 1, axis=1)
+
+    balance = np.where(toxic > 0, 0.5 / bad, 0.5 / good).astype(np.float32)
+    bound = 0.25 * float(np.einsum("ij,ij,i->", x, x, balance)) + 2 * swap_penalty * float((change**2).sum()) / max(len(change), 1)
+    rate, limit = 1 / bound, np.full(x.shape[1], shrink / bound)
+    limit[-1] = 0
+    weights = ahead = previous = np.zeros(x.shape[1])
     for step in range(steps):
-        off = (1 / (1 + np.exp(-np.clip(x @ ahead + intercept, -30, 30))) - toxic) * balance
-        slope = off @ x
+        off = (1 / (1 + np.exp(-np.clip(x @ ahead.astype(np.float32), -30, 30))) - toxic) * balance
+        slope = (off.astype(np.float32) @ x).astype(float)
         if len(change):
-            slope[groups] += swap_penalty * 2 * (change @ ahead[groups]) @ change / len(change)
+            slope[groups] += 2 * swap_penalty * (change @ ahead[groups]) @ change / len(change)
         moved = ahead - rate * slope
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrink, 0)
-        intercept -= rate * off.sum()
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - limit, 0)
         ahead = weights + step / (step + 3) * (weights - previous)
         previous = weights
-    return HashTable(keys[chosen][weights != 0], weights[weights != 0]), intercept
+    words = weights[:-1]
+    return HashTable(keys[chosen][words != 0], words[words != 0]), float(weights[-1])
 
 
 def _score(table: HashTable, intercept: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, text = _features(batch.column("text"))
             at, weights = table.find(hashes)
             found = pd.DataFrame({"text": text[at], "feature": hashes[at], "weight": weights}).drop_duplicates(["text", "feature"])

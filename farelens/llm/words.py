@@ -8,6 +8,7 @@ words get equal 64-bit hashes in every task and on every machine.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +68,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text, so that work arrays stay small.
+
+    A longer text is a batch of its own. At least one batch comes for each one given.
+    """
+    for batch in batches:
+        at, i = text_bytes(batch.column(column))[1], 0
+        while True:
+            j = max(i + 1, int(np.searchsorted(at, at[min(i, len(at) - 1)] + BLOCK, side="right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
+            if i >= batch.num_rows:
+                break
+
+
 def byte_set(chars: bytes, *, inverted: bool = False) -> np.ndarray:
     """Lookup table: is a byte one of ``chars`` (or, inverted, none of them)?"""
     table = np.zeros(256, dtype=bool)
