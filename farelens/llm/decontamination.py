@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.llm.scratch import stored
 from farelens.llm.words import byte_set, hash_spans, passes, runs_of, small_batches, split_words, text_bytes
 
 #: Template words in a window; a shorter question is one window of its own length.
@@ -162,9 +163,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float =
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text")).mapInArrow(
         _document_windows(lengths, bits), "doc_id long, text_key long, window long, doc_slots array<long>")
     pair = ["doc_id", "text_key", "item_id", "item_key"]
-    matched = (found.join(items, "window").groupBy(*pair, "window")
-               .agg(F.min("words").alias("words"), F.min("windows").alias("windows"),
-                    F.min(F.struct("doc_slots", "item_slots")).alias("slots")))
+    matched = stored(found.join(items, "window").groupBy(*pair, "window")
+                     .agg(F.min("words").alias("words"), F.min("windows").alias("windows"),
+                          F.min(F.struct("doc_slots", "item_slots")).alias("slots")), "matched")
     value = F.explode_outer(F.arrays_zip("slots.item_slots", "slots.doc_slots"))
     same = (matched.select(*pair, "window", "words", "windows", value.alias("v"))
             .groupBy(*pair, "v").agg(F.count("v").alias("n"), F.count_distinct("window").alias("w"), F.min("words").alias("words"), F.min("windows").alias("windows")))
