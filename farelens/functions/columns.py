@@ -80,27 +80,28 @@ def round_half_away(c: str | Column, places: int) -> Column:
     """Round to ``places`` decimals, ties away from zero, as a double.
 
     The value goes through a decimal first so that a mean such as 5.505,
-    stored as 5.50499999..., rounds as the decimal it stands for. NaN and
-    infinities pass through unchanged.
+    stored as 5.50499999..., rounds as the decimal it stands for. NaN,
+    infinities and values too large for a decimal pass through unchanged.
     """
     c = col(c)
     as_decimal = F.round(c.try_cast("decimal(38,10)"), places).cast("double")
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(as_decimal)
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(F.coalesce(as_decimal, c))
 
 
 def trip_label(vendor: str | Column, pickup: str | Column) -> Column:
     """Vendor code as integer text, ``_``, pickup as ``yyyyMMddHHmmss``.
 
     Null when the vendor or the pickup is null. Two trips of one vendor in
-    the same second share the label, so it is not a key.
+    the same second share the label, so it is not a key. The digits are those of
+    the wall clock, whatever the session's time zone.
     """
-    return F.concat(col(vendor).cast("bigint").cast("string"), F.lit("_"),
-                    F.date_format(col(pickup), "yyyyMMddHHmmss"))
+    digits = F.translate(F.substring(col(pickup).cast("string"), 1, 19), "-: ", "")
+    return F.concat(col(vendor).cast("bigint").cast("string"), F.lit("_"), digits)
 
 
 def whole_minutes(start: str | Column, end: str | Column) -> Column:
-    """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", col(start), col(end)).cast("bigint")
+    """Whole wall-clock minutes from ``start`` to ``end``, truncated toward zero."""
+    return F.call_function("div", col(end) - col(start), F.expr("INTERVAL '1' MINUTE"))
 
 
 def distance_band(distance: str | Column, edges=DISTANCE_EDGES,

@@ -108,13 +108,21 @@ def _band_report(g: DataFrame, s: str = "") -> DataFrame:
 
 
 def _payment_report(g: DataFrame, labels: dict[int, str], other: str, s: str = "") -> DataFrame:
-    rows = g.select("payment_type", _m("n", s).alias("trips"),
+    return _labelled(_payment_rows(g, s), labels, other)
+
+
+def _payment_rows(g: DataFrame, s: str = "") -> DataFrame:
+    return g.select("payment_type", _m("n", s).alias("trips"),
                     _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
                     _r(_m("avg_t", s)).alias("avg_tip"),
                     _r(safe_ratio(100.0 * _m("avg_t", s), _m("avg_e", s))).alias("tip_percentage"))
+
+
+def _labelled(rows: DataFrame, labels: dict[int, str], other: str) -> DataFrame:
+    """Payment rows by revenue, then code, with the code's label in its place."""
     return (rows.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("payment_type"))
                 .select(payment_label("payment_type", labels, other).alias("payment_method"),
-                        "trips", "total_revenue", "avg_earnings", "avg_tip", "tip_percentage"))
+                        *[c for c in rows.columns if c != "payment_type"]))
 
 
 def _day_report(g: DataFrame, s: str = "") -> DataFrame:
@@ -314,9 +322,8 @@ def distance_band_index_from_label(labels: Sequence[str] = DISTANCE_LABELS) -> C
 
 def payment_method_share(trips: DataFrame) -> DataFrame:
     """The payment report with each payment code's percent of all trips."""
-    report = payment_type_analysis(trips)
-    return with_share(report, "trips").orderBy(F.desc_nulls_last("total_revenue"),
-                                               F.asc_nulls_last("payment_method"))
+    rows = _payment_rows(trips.groupBy("payment_type").agg(*_measures()))
+    return _labelled(with_share(rows, "trips"), PAYMENT_LABELS, PAYMENT_OTHER)
 
 
 def zone_scorecard(trips: DataFrame, limit: int = 20) -> DataFrame:
