@@ -1,9 +1,9 @@
 """Command line: run the stored pipeline, or one stage of it.
 
-    spark-submit -m farelens run     --data /data/trips --root hdfs:///warehouse/farelens
-    spark-submit -m farelens ingest  --data /data/trips --root ...
-    spark-submit -m farelens clean   --root ...
-    spark-submit -m farelens analyze --root ...
+    python -m farelens run     --data /data/trips --root hdfs:///warehouse/farelens
+    python -m farelens ingest  --data /data/trips --root ...
+    python -m farelens clean   --root ...
+    python -m farelens analyze --root ...
 
 ``--files DIR`` ingests plain monthly Parquet files from a folder instead of
 tagged trip tables, and ``--zones-csv PATH`` reads the zone lookup file.
@@ -32,18 +32,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--files", help="folder of monthly trip Parquet files")
     parser.add_argument("--zones-csv", help="zone lookup CSV file")
     args = parser.parse_args(argv)
+    if args.stage in ("ingest", "run") and not (args.data or (args.files and args.zones_csv)):
+        parser.error("ingest needs --data, or both --files and --zones-csv")
 
     spark = SparkSession.builder.appName(f"farelens-{args.stage}").getOrCreate()
     store = TableStore(spark, args.root)
 
     if args.stage in ("ingest", "run"):
         rows = read_trip_files(spark, args.files) if args.files else inputs.trip_rows(spark, args.data)
-        report = stages.ingest_trips(store, rows)
+        report = stages.ingest_trips(store, rows, only_new=args.stage == "run")
         for name, n in sorted(report.rows_per_file.items()):
             print(f"{name}: {n} rows")
         if args.zones_csv:
-            zones = read_zone_csv(spark, args.zones_csv)
-            store.replace(stages.ZONES_TABLE, zones)
+            print(f"zones: {stages.store_zones(store, read_zone_csv(spark, args.zones_csv))} rows")
         else:
             print(f"zones: {stages.ingest_zones(store, inputs.zone_lines(spark, args.data))} rows")
     if args.stage in ("clean", "run"):

@@ -14,14 +14,14 @@ all-or-nothing, so a rerun over the same input yields the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, month_in_name
-from farelens.operators.broadcast import collect_bounded
 from farelens.operators.cleaning import clean_trips, rejected_trips
 from farelens.plans import inputs, reports
 from farelens.plans.diagnostics import bronze_rows_per_day, deliveries_to_load
@@ -40,6 +40,10 @@ ZONES_TABLE = "zones"
 SILVER_TABLE = "clean_trips"
 LOAD_RUNS_TABLE = "load_runs"
 QUARANTINE_TABLE = "rejected_trips"
+CLEAN_RULE_TABLE = "clean_rule"
+
+# Days that the date-range jobs cover unless told otherwise.
+FIRST_DAY, LAST_DAY = dt.date(2023, 1, 1), dt.date(2023, 3, 31)
 
 REJECTED_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
@@ -50,61 +54,63 @@ class IngestReport:
     rows_per_file: dict[str, int] = field(default_factory=dict)
 
 
-# Most file deliveries a load plan may list on the driver.
-MAX_DELIVERIES = 100_000
-
+class NoMonthInName(ValueError):
+    """Raised when a file to load matches the monthly pattern but names no month."""
 
-def _delivery_catalog(rows: DataFrame, pattern: str) -> list:
-    """The monthly deliveries with their ranks, as a short driver-side list.
-
-    One row per file delivery (file metadata, never trip rows), checked
-    against :data:`MAX_DELIVERIES`.
-    """
-    found = collect_bounded(ranked_deliveries(rows, pattern), MAX_DELIVERIES)
-    if found is None:
-        raise ValueError(f"more than {MAX_DELIVERIES} file deliveries; load them in several runs")
-    return found
 
-
-def _write_months(store: TableStore, table: str, df: DataFrame, file_months: dict[str, str],
-                  version: str | None = None, by_day: bool = True) -> dict[str, int]:
-    """Replace the months of ``file_months`` (file -> month) and count rows per file."""
-    months = sorted(set(file_months.values()))
-    obs = Observation(f"rows_{table}")
-    counted = df.observe(obs, *[F.count_if(F.col("source_month") == m).alias(m) for m in months])
-    store.replace_months(table, counted, months, version=version,
-                         partition_by=("pickup_date",) if by_day else ())
-    got = obs.get if months else {}
-    return {f: int(got.get(m, 0)) for f, m in file_months.items()}
+def _load(store: TableStore, rows: DataFrame, deliveries: list[tuple]) -> IngestReport:
+    """Replace the months of the given ``(source_file, delivered_at)`` deliveries in bronze."""
+    months = {name: month_in_name(name) for name, _ in deliveries}
+    if nameless := sorted(name for name, month in months.items() if not month):
+        raise NoMonthInName(f"no YYYY-MM in the file names {', '.join(nameless)}")
+    chosen = store.spark.createDataFrame(deliveries, "source_file string, delivered_at timestamp_ntz")
+    # A short list of files, which Spark broadcasts by its size.
+    wanted = rows.join(chosen, ["source_file", "delivered_at"], "left_semi")
+    store.replace_months(BRONZE_TABLE, with_bronze_columns(wanted), set(months.values()))
+    counts = {r["source_file"]: r["count"] for r in wanted.groupBy("source_file").count().collect()}
+    report = IngestReport({name: counts.get(name, 0) for name in months})
+    record_run(store, [(name, at, "succeeded", report.rows_per_file[name]) for name, at in deliveries])
+    return report
 
 
 def ingest_trips(store: TableStore, rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB,
-                 files: list[str] | None = None) -> IngestReport:
+                 files: list[str] | None = None, only_new: bool = False) -> IngestReport:
     """Load the latest delivery of every monthly file into bronze.
 
     ``rows`` are tagged delivery rows (see :mod:`farelens.sources.deliveries`).
-    Files are taken in name order; ``files`` limits the load to some of them.
-    Raises :class:`NoMonthlyFiles` before writing anything when no file
-    matches. Each file's month is replaced as a whole.
+    ``files`` limits the load to some of them. With ``only_new``, deliveries that this store has loaded are skipped.
+    Raises :class:`NoMonthlyFiles` when no file matches, and
+    :class:`NoMonthInName` when a matching file names no month, before writing
+    anything. The months loaded are replaced as a whole; several files of one
+    month belong into one load.
     """
-    catalog = [d for d in _delivery_catalog(rows, pattern) if d["newest_rank"] == 1]
-    if files is not None:
-        catalog = [d for d in catalog if d["source_file"] in set(files)]
-    if not catalog:
+    latest = [(d["source_file"], d["delivered_at"]) for d in
+              ranked_deliveries(rows, pattern).filter("newest_rank = 1").orderBy("source_file").collect()
+              if files is None or d["source_file"] in files]
+    if not latest:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
-    catalog.sort(key=lambda d: d["source_file"])
-    chosen = store.spark.createDataFrame([(d["source_file"], d["delivered_at"]) for d in catalog],
-                                         "source_file string, delivered_at timestamp_ntz")
-    bronze = with_bronze_columns(rows.join(F.broadcast(chosen), ["source_file", "delivered_at"], "left_semi"))
-    file_months = {d["source_file"]: month_in_name(d["source_file"]) for d in catalog}
-    return IngestReport(_write_months(store, BRONZE_TABLE, bronze, file_months))
+    if only_new and store.exists(LOAD_RUNS_TABLE):
+        done = {(r["source_file"], r["delivered_at"]) for r in store.read(LOAD_RUNS_TABLE).filter("status = 'succeeded'").collect()}
+        # A month is replaced whole, so a new file brings along the others of its month.
+        new = {month_in_name(d[0]) for d in latest if d not in done}
+        latest = [d for d in latest if month_in_name(d[0]) in new]
+    return _load(store, rows, latest) if latest else IngestReport()
 
 
 def ingest_zones(store: TableStore, zone_lines: DataFrame) -> int:
-    """Parse the zone CSV lines and replace the stored zones; returns rows written."""
-    obs = Observation("rows_zones")
-    store.replace(ZONES_TABLE, parse_zone_lines(zone_lines).observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    """Parse the zone CSV lines into the stored zones; returns rows written, 0 if nothing changed."""
+    return store_zones(store, parse_zone_lines(zone_lines))
+
+
+def store_zones(store: TableStore, zones: DataFrame) -> int:
+    """Replace the stored zones, unless they are the same; returns rows written."""
+    if store.exists(ZONES_TABLE):
+        old = read_zones(store)
+        new = zones.select(old.columns)
+        if new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty():
+            return 0
+    store.replace(ZONES_TABLE, zones)
+    return read_zones(store).count()
 
 
 def read_bronze(store: TableStore) -> DataFrame:
@@ -121,16 +127,17 @@ def read_silver(store: TableStore, with_month: bool = False) -> DataFrame:
 
 
 def stale_months(store: TableStore) -> list[str]:
-    """Months whose silver is older than their bronze load or the zone table.
+    """Months whose silver or quarantine is older than their bronze load or the zone table.
 
     Versions are clock-ordered, so a month needs cleaning when its bronze
-    load, or the current zone table, was written after its silver load.
+    load, or the current zone table, was written after either was. A run that
+    stopped between the two writes is thus made good by the next.
     """
     bronze = store.month_owners(BRONZE_TABLE)
-    silver = store.month_owners(SILVER_TABLE)
+    silver, rejected = store.month_owners(SILVER_TABLE), store.month_owners(QUARANTINE_TABLE)
     zones = store.versions(ZONES_TABLE)
     zones_version = zones[-1] if zones else ""
-    return sorted(m for m, v in bronze.items() if silver.get(m, "") < max(v, zones_version))
+    return sorted(m for m, v in bronze.items() if min(silver.get(m, ""), rejected.get(m, "")) < max(v, zones_version))
 
 
 def clean(store: TableStore, passengers: tuple[float, float] | None = None,
@@ -138,19 +145,23 @@ def clean(store: TableStore, passengers: tuple[float, float] | None = None,
     """Clean stored bronze into silver; returns rows written.
 
     Only months whose bronze or zones changed since their silver was written
-    are cleaned (all of them with ``rebuild``), so a run after one corrected
-    delivery rewrites one month. The bronze rows the cleaning drops go to a
+    are cleaned, so a run after one corrected delivery rewrites one month. With
+    ``rebuild``, or another rider rule than last time, all of them are. The bronze rows the cleaning drops go to a
     quarantine table beside silver, each with the first rule it fails.
     """
-    months = sorted(store.month_owners(BRONZE_TABLE)) if rebuild else stale_months(store)
+    rule = str(passengers)
+    known = store.read(CLEAN_RULE_TABLE).first()["rule"] if store.exists(CLEAN_RULE_TABLE) else None
+    months = sorted(store.month_owners(BRONZE_TABLE)) if rebuild or rule != known else stale_months(store)
     if not months:
         return 0
     bronze = read_bronze(store).filter(F.col("source_month").isin(months))
     silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month",))
-    counts = _write_months(store, SILVER_TABLE, silver, {m: m for m in months})
+    store.replace_months(SILVER_TABLE, silver, months)
     # Rejected rows are few; one folder per month keeps their files large.
-    _write_months(store, QUARANTINE_TABLE, rejected_trips(bronze), {m: m for m in months}, by_day=False)
-    return sum(counts.values())
+    store.replace_months(QUARANTINE_TABLE, rejected_trips(bronze), months, partition_by=())
+    if rule != known:
+        store.replace(CLEAN_RULE_TABLE, store.spark.createDataFrame([(rule,)], "rule string"))
+    return read_silver(store, with_month=True).filter(F.col("source_month").isin(months)).count()
 
 
 def read_quarantine(store: TableStore) -> DataFrame:
@@ -169,8 +180,12 @@ def analyze(store: TableStore) -> dict[str, DataFrame]:
 
 
 def run(store: TableStore, rows: DataFrame, zone_lines: DataFrame) -> DataFrame:
-    """Ingest, clean and analyze in order; returns the stored silver trips."""
-    ingest_trips(store, rows)
+    """Ingest, clean and analyze in order; returns the stored silver trips.
+
+    A repeated run loads only deliveries that are new to the store and cleans
+    only the months that they, or changed zones, touch.
+    """
+    ingest_trips(store, rows, only_new=True)
     ingest_zones(store, zone_lines)
     clean(store)
     analyze(store)
@@ -186,7 +201,7 @@ def replace_months(store: TableStore, rows: DataFrame, zones: DataFrame,
     from the latest deliveries, while each refresh rewrites only the months
     delivered again.
     """
-    catalog = _delivery_catalog(rows, pattern)
+    catalog = ranked_deliveries(rows, pattern).collect()
     if not catalog:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
     for rank in range(1, max(d["arrival_rank"] for d in catalog) + 1):
@@ -194,7 +209,7 @@ def replace_months(store: TableStore, rows: DataFrame, zones: DataFrame,
                  for d in catalog if d["arrival_rank"] == rank}
         delivered = with_bronze_columns(deliveries_of_rank(rows, "arrival_rank", rank, pattern))
         silver = clean_trips(delivered, zones, keep=("source_month",))
-        _write_months(store, SILVER_TABLE, silver, files)
+        store.replace_months(SILVER_TABLE, silver, set(files.values()))
     return read_silver(store, with_month=True)
 
 
@@ -244,22 +259,27 @@ def resume_ingest(store: TableStore, rows: DataFrame, log: DataFrame,
     Months already loaded are left untouched. Each outcome is recorded in the
     run log table. Returns the deliveries that were loaded.
     """
-    todo = collect_bounded(deliveries_to_load(rows, log, pattern), MAX_DELIVERIES)
-    if todo is None:
-        raise ValueError(f"more than {MAX_DELIVERIES} deliveries to load; load them in several runs")
-    if todo:
+    todo = deliveries_to_load(rows, log, pattern).collect()
+    deliveries = [(d["source_file"], d["delivered_at"]) for d in todo]
+    if deliveries:
         try:
-            report = ingest_trips(store, rows, pattern, files=[d["source_file"] for d in todo])
-            record_run(store, [(d["source_file"], d["delivered_at"], "succeeded",
-                                report.rows_per_file[d["source_file"]]) for d in todo])
+            _load(store, rows, deliveries)
         except Exception:
-            record_run(store, [(d["source_file"], d["delivered_at"], "failed", None) for d in todo])
+            record_run(store, [(name, at, "failed", None) for name, at in deliveries])
             raise
     return store.spark.createDataFrame(
         [(d["source_file"], d["source_month"], d["delivered_at"], d["rows"]) for d in todo],
         "source_file string, source_month string, delivered_at timestamp_ntz, rows bigint")
 
 
+def load_logged(store: TableStore, rows: DataFrame, log: DataFrame, pattern: str = MONTHLY_FILE_GLOB) -> IngestReport:
+    """Bring bronze to where the run log says that earlier runs left it: the newest delivery loaded of each file."""
+    loaded = log.filter("status = 'succeeded'").select("source_file", "delivered_at").distinct()
+    newest = (ranked_deliveries(rows, pattern).join(loaded, ["source_file", "delivered_at"], "left_semi")
+              .groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at")).orderBy("source_file").collect())
+    return _load(store, rows, [tuple(d) for d in newest]) if newest else IngestReport()
+
+
 # --- jobs of (spark, data_dir) that store their layers ------------------------
 
 def _store(spark: SparkSession, name: str) -> TableStore:
@@ -304,7 +324,9 @@ def replace_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries no earlier run loaded, record outcomes, list them."""
     store = _store(spark, "resume")
-    return resume_ingest(store, inputs.trip_rows(spark, data_dir), inputs.load_log(spark, data_dir))
+    rows, log = inputs.trip_rows(spark, data_dir), inputs.load_log(spark, data_dir)
+    load_logged(store, rows, log)
+    return resume_ingest(store, rows, log)
 
 
 def rejected_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,3 +343,45 @@ def bronze_rows_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "partitions")
     ingest_trips(store, inputs.trip_rows(spark, data_dir))
     return bronze_rows_per_day(read_bronze(store))
+
+
+def _cleaned_store(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    store = _store(spark, name)
+    ingest_trips(store, inputs.trip_rows(spark, data_dir))
+    ingest_zones(store, inputs.zone_lines(spark, data_dir))
+    clean(store)
+    return store
+
+
+def stored_trips_between_dates_job(spark: SparkSession, data_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Stored silver trips of the days from ``start`` to ``end``; only their partitions are read."""
+    return reports.between_dates(read_silver(_cleaned_store(spark, data_dir, "dates")), start, end)
+
+
+def stored_hourly_rate_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rate by pickup zone over a range of days of stored silver."""
+    return reports.hourly_rate_by_zone(stored_trips_between_dates_job(spark, data_dir))
+
+
+def stored_underserved_routes_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-paid routes with few trips over a range of days of stored silver."""
+    return reports.underserved_routes(stored_trips_between_dates_job(spark, data_dir))
+
+
+#: How service zones compare: pickups in bronze and silver, and mean earnings.
+SERVICE_ZONES_SQL = """
+WITH names AS (SELECT DISTINCT service_zone, Zone, Borough FROM zones WHERE service_zone IS NOT NULL),
+     codes AS (SELECT DISTINCT service_zone, LocationID FROM zones WHERE service_zone IS NOT NULL),
+     raw AS (SELECT service_zone, count(*) AS n FROM raw_trips JOIN codes ON PULocationID = LocationID GROUP BY service_zone),
+     clean AS (SELECT service_zone, count(*) AS n, avg(total_earnings) AS mean
+               FROM clean_trips JOIN names ON pickup_zone = Zone AND pickup_borough <=> Borough GROUP BY service_zone)
+SELECT s.service_zone, coalesce(raw.n, 0) AS raw_pickups, coalesce(clean.n, 0) AS clean_pickups,
+       coalesce(CAST(round(try_cast(clean.mean AS DECIMAL(38, 10)), 2) AS DOUBLE), clean.mean) AS avg_earnings
+FROM (SELECT DISTINCT service_zone FROM names) s
+LEFT JOIN raw ON raw.service_zone = s.service_zone
+LEFT JOIN clean ON clean.service_zone = s.service_zone"""
+
+
+def sql_over_stored_layers_job(spark: SparkSession, data_dir: str, text: str = SERVICE_ZONES_SQL) -> DataFrame:
+    """Answer SQL over stored ``raw_trips``, ``zones`` and ``clean_trips``; by default, compare the service zones."""
+    return query(_cleaned_store(spark, data_dir, "sql"), text)

@@ -252,3 +252,55 @@ def test_clean_rewrites_only_changed_months(spark, small_dir, scratch):
     assert {m for m in first if first[m] != second[m]} == {"2023-02"}
     assert sorted(map(tuple, stages.read_silver(store).collect()), key=repr) == \
         sorted(map(tuple, inputs.silver(spark, small_dir).collect()), key=repr)
+
+
+def test_a_second_run_writes_nothing_and_a_changed_rule_everything(spark, scratch, small_dir):
+    from farelens.plans import inputs, stages
+    from farelens.sources.tables import TableStore
+    store, rows, lines = TableStore(spark, scratch), inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir)
+    first = stages.run(store, rows, lines).count()
+    tables = (stages.BRONZE_TABLE, stages.SILVER_TABLE, stages.QUARANTINE_TABLE)
+    before = [store.month_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)
+    assert stages.run(store, rows, lines).count() == first
+    assert ([store.month_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)) == before
+    stages.clean(store, passengers=(1, 6))
+    assert stages.read_silver(store).count() == inputs.silver(spark, small_dir, passengers=(1, 6)).count() < first
+
+
+def test_resume_completes_bronze(spark, scratch, small_dir):
+    from farelens.plans import inputs, stages
+    from farelens.sources.tables import TableStore
+    store, rows, log = TableStore(spark, scratch), inputs.trip_rows(spark, small_dir), inputs.load_log(spark, small_dir)
+    stages.load_logged(store, rows, log)
+    seeded = store.month_owners(stages.BRONZE_TABLE)
+    todo = {r["source_month"] for r in stages.resume_ingest(store, rows, log).collect()}
+    after = store.month_owners(stages.BRONZE_TABLE)
+    assert todo and all(after[m] == v for m, v in seeded.items() if m not in todo)
+    full = inputs.bronze(spark, small_dir)
+    assert stages.read_bronze(store).exceptAll(full).isEmpty() and stages.read_bronze(store).count() == full.count()
+
+
+def test_a_monthly_file_without_a_month_is_refused(spark, scratch, small_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from farelens.plans import inputs, stages
+    from farelens.sources.tables import TableStore
+    store = TableStore(spark, scratch)
+    rows = inputs.trip_rows(spark, small_dir).withColumn("source_file", F.lit("yellow_tripdata_latest.parquet"))
+    with pytest.raises(stages.NoMonthInName):
+        stages.ingest_trips(store, rows)
+    assert not store.month_owners(stages.BRONZE_TABLE)
+
+
+def test_labels_and_minutes_follow_the_wall_clock(spark):
+    from farelens.functions.columns import trip_label, whole_minutes
+    # Both times lie in or after the hour that New York skipped on this day.
+    trip = spark.sql("SELECT 2 AS v, timestamp_ntz'2023-03-12 02:30:00' AS a, timestamp_ntz'2023-03-12 03:45:00' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert tuple(trip.select(trip_label("v", "a"), whole_minutes("a", "b")).first()) == ("2_20230312023000", 75)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
