@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
@@ -24,9 +24,10 @@ from farelens.llm.words import mix, shingle_sets, small_batches
 #: 40 bands of 6 values miss a pair of similarity 0.8 five times in a million.
 BANDS, BAND_VALUES = 40, 6
 #: Rounds of comparing with one member of each bucket before the remaining pairs are listed.
-STAR_ROUNDS = 6
+HUB_ROUNDS = 3
 
 _SIGNED = "doc_id long, n_shingles long, set_id binary, bands array<long>"
+_COMPARED = "a long, b long, linked boolean, size long, shared long, extras array<long>"
 
 
 def signature(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
@@ -90,25 +91,35 @@ def _pack(words: int):
     return run
 
 
-def _compare(percent: int):
+def _compare(percent: int, extras: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            linked, sizes, common, more = [], [], [], []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 a, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
                 both = np.sort(np.concatenate((a, b)))
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
+                sizes.append(len(b))
+                common.append(shared)
+                more.append(np.setdiff1d(b, a, assume_unique=True).view(np.int64) if extras else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                 pa.array(common, pa.int64()), pa.array(more, pa.list_(pa.int64()))],
+                names=["a", "b", "linked", "size", "shared", "extras"])
 
     return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, linked`` for every pair of documents, from their full sets."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, *, extras: bool = False) -> DataFrame:
+    """Every pair ``a, b`` compared on full sets.
+
+    Adds whether they are ``linked``, the ``size`` of b's set, how many shingles
+    are ``shared`` and, if asked for, the ``extras`` that b has and a lacks.
+    """
     joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
               .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    return stored(joined.mapInArrow(_compare(percent), "a long, b long, linked boolean"), "compared")
+    return stored(joined.mapInArrow(_compare(percent, extras), _COMPARED), "compared")
 
 
 def near_duplicate_groups(docs: DataFrame, *, percent: int = 80, shingle_words: int = 2,
@@ -124,10 +135,11 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 80, shingle_words:
     - Rows that repeat a ``doc_id`` belong to one group, whatever their texts.
     - A row without a ``doc_id`` has no group (null) and is kept.
 
-    In each round every document is compared with one member of a bucket, and
-    members that are connected by then need no comparison with each other. The
-    pairs still open after a few rounds, normally few, are all compared, so no
-    link between different texts is lost.
+    Every document is first compared with the most central member of its
+    buckets; members that are connected by then need no comparison with each
+    other. Of the pairs still open, those are compared that can be linked by
+    what is known from the first comparison, so no link between different
+    texts is lost.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(source.mapInArrow(_sign(shingle_words, bands, band_values), _SIGNED), "signed")
@@ -146,42 +158,74 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 80, shingle_words:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _hubs(members: DataFrame) -> DataFrame:
+    """``a, b``: for each class b the class a that has most company among those it shares buckets with."""
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "class_id")).alias("hub"))
+    return (members.join(hubs, "bucket").groupBy("class_id").agg(F.max("hub").alias("hub"))
+            .select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b")).where("a <> b"))
+
+
 def _links(source: DataFrame, classes: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Pairs of class ids that tie together all classes linked by similarity."""
     keyed = classes.select("class_id", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("class_id").alias("hub"), F.max("class_id").alias("last")).where("hub < last")
-    members = stored(keyed.join(shared.select("bucket", "hub"), "bucket"), "members")
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keyed.join(shared, "bucket").select("bucket", "class_id", F.sum("n").over(Window.partitionBy("class_id")).alias("company")),
+                     "members")
     wanted = members.select("class_id").distinct().join(classes.select("class_id", "set_id"), "class_id").withColumnRenamed("class_id", "doc_id")
     sets = stored(source.join(wanted, "doc_id").mapInArrow(_pack(shingle_words), "doc_id long, shingles binary")
                   .where("shingles IS NOT NULL"), "sets")
 
-    pairs = members.where("hub < class_id").groupBy("class_id").agg(F.min("hub").alias("a")).select("a", F.col("class_id").alias("b"))
-    tested = _compared(pairs, sets, percent)
+    central = last = _compared(_hubs(members), sets, percent, extras=True)
+    tested = central.select("a", "b", "linked")
+    for _ in range(1, HUB_ROUNDS):
+        apart = last.where("NOT linked").select(F.col("b").alias("class_id"))
+        last = _compared(_hubs(members.join(apart, "class_id", "left_semi")), sets, percent)
+        tested = tested.union(last.select("a", "b", "linked"))
     links = tested.where("linked").select("a", "b")
-    for turn in range(STAR_ROUNDS + 1):
-        groups = connected_components(links).withColumnRenamed("node", "class_id")
-        grouped = stored(members.select("bucket", "class_id").join(groups, "class_id", "left")
-                         .withColumn("component", F.coalesce("component", "class_id")), "grouped")
-        parts = grouped.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id")).alias("hub"))
-        open_buckets = stored(parts.groupBy("bucket").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.count("*").alias("parts"),
-            F.max(F.struct("n", F.col("hub.class_id").alias("hub"), "component")).alias("largest")).where("parts > 1"), "open")
-        left = open_buckets.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2), F.sum("n")).first()
-        if not left[1]:
-            return links
-        if left[0] <= 4 * left[1] or turn == STAR_ROUNDS:
-            x = grouped.join(open_buckets.select("bucket"), "bucket", "left_semi")
-            y = x.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("other"))
-            pairs = x.join(y, "bucket").where("component <> other AND class_id < b").select(F.col("class_id").alias("a"), "b")
-            rest = _compared(pairs.distinct().join(tested, ["a", "b"], "left_anti"), sets, percent)
-            return links.union(rest.where("linked").select("a", "b"))
-        hubs = open_buckets.select("bucket", F.col("largest.hub").alias("hub"), F.col("largest.component").alias("main"))
-        pairs = (grouped.join(hubs, "bucket").where("component <> main").groupBy("class_id").agg(F.min("hub").alias("hub"))
-                 .select(F.least("class_id", "hub").alias("a"), F.greatest("class_id", "hub").alias("b")))
-        more = _compared(pairs.distinct().join(tested, ["a", "b"], "left_anti"), sets, percent)
-        tested, links = tested.union(more), links.union(more.where("linked").select("a", "b"))
-    return links
+    pairs = stored(_open_pairs(members, central, connected_components(links), percent), "pairs")
+    known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = _compared(pairs.join(known, ["a", "b"], "left_anti"), sets, percent)
+    return links.union(rest.where("linked").select("a", "b"))
+
+
+def _open_pairs(members: DataFrame, central: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, are not connected yet and may still be linked.
+
+    Two classes compared with the same hub can share only what the first shares
+    with the hub, and extras that both have and the hub lacks. So either they
+    have enough extras in common, or the second is small enough for the first
+    part alone to suffice. At least one of them is not connected to the hub.
+    """
+    grouped = groups.withColumnRenamed("node", "class_id")
+    hub_group = groups.select(F.col("node").alias("a"), F.col("component").alias("main"))
+    of_hub = stored(central.withColumnRenamed("b", "class_id").join(grouped, "class_id", "left").join(hub_group, "a", "left")
+                    .select("a", "class_id", "size", "shared", "extras", F.coalesce("component", "class_id").alias("component"),
+                            F.coalesce("main", "a").alias("main")), "of-hub")
+    x = of_hub.where("component <> main")
+    # Where neither is connected to the hub, the pair is taken once, from its smaller id.
+    once = F.expr("component <> other AND (settled OR class_id < y)")
+    y = of_hub.join(x.select("a").distinct(), "a", "left_semi").select(
+        "a", F.col("class_id").alias("y"), F.col("component").alias("other"), "size", F.col("shared").alias("y_shared"), "extras",
+        (F.col("component") == F.col("main")).alias("settled"))
+    enough = F.expr(f"{100 + percent} * (least(shared, y_shared) + count(*)) >= {percent} * (size + y_size)")
+    by_extra = (x.select("a", "class_id", "component", "size", "shared", F.explode("extras").alias("extra"))
+                .join(y.select("a", "y", "other", F.col("size").alias("y_size"), "y_shared", "settled", F.explode("extras").alias("extra")),
+                      ["a", "extra"]).where(once)
+                .groupBy("class_id", "y", "size", "shared", "y_size", "y_shared").agg(enough.alias("enough")).where("enough"))
+    least, most = F.ceil(F.col("size") * percent / 100), F.floor(F.col("shared") * (100 + percent) / percent - F.col("size") + 1e-6)
+    by_size = (x.where(least <= most).select("a", "class_id", "component", F.explode(F.sequence(least, most)).alias("size"))
+               .join(y.drop("extras"), ["a", "size"]).where("component <> other AND class_id <> y"))
+
+    hubs = of_hub.select("class_id", "a", "component")
+    placed = (members.select("bucket", "class_id").join(hubs, "class_id", "left").join(grouped.withColumnRenamed("component", "own"), "class_id", "left")
+              .select("bucket", "class_id", F.coalesce("a", "class_id").alias("a"), F.coalesce("component", "own", "class_id").alias("component")))
+    mixed = placed.groupBy("bucket").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.min("component").alias("c"), F.max("component").alias("d"))
+    placed = placed.join(mixed.where("low < high AND c < d").select("bucket"), "bucket", "left_semi")
+    far = placed.select("bucket", F.col("a").alias("hub"), F.col("class_id").alias("y"), F.col("component").alias("other"))
+    by_bucket = placed.join(far, "bucket").where("a <> hub AND component <> other AND class_id < y")
+
+    found = by_extra.select("class_id", "y").union(by_size.select("class_id", "y")).union(by_bucket.select("class_id", "y"))
+    return found.select(F.least("class_id", "y").alias("a"), F.greatest("class_id", "y").alias("b")).distinct()
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
