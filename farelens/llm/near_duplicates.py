@@ -207,11 +207,18 @@ def _open_pairs(members: DataFrame, central: DataFrame, groups: DataFrame, perce
     y = of_hub.join(x.select("a").distinct(), "a", "left_semi").select(
         "a", F.col("class_id").alias("y"), F.col("component").alias("other"), "size", F.col("shared").alias("y_shared"), "extras",
         (F.col("component") == F.col("main")).alias("settled"))
-    enough = F.expr(f"{100 + percent} * (least(shared, y_shared) + count(*)) >= {percent} * (size + y_size)")
-    by_extra = (x.select("a", "class_id", "component", "size", "shared", F.explode("extras").alias("extra"))
-                .join(y.select("a", "y", "other", F.col("size").alias("y_size"), "y_shared", "settled", F.explode("extras").alias("extra")),
-                      ["a", "extra"]).where(once)
-                .groupBy("class_id", "y", "size", "shared", "y_size", "y_shared").agg(enough.alias("enough")).where("enough"))
+    # Of the extras that a pair needs in common, one is among the rarest of both: the place of an extra counts from the rarest.
+    place = F.row_number().over(Window.partitionBy("class_id").orderBy("holders", "extra"))
+    extras = of_hub.join(x.select("a").distinct(), "a", "left_semi").select("a", "class_id", F.explode("extras").alias("extra"))
+    holders = extras.groupBy("a", "extra").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = stored(extras.join(holders, ["a", "extra"]).select("a", "extra", "class_id", place.alias("place"), F.count("*").over(
+        Window.partitionBy("class_id")).alias("n")), "extras")
+    needed = f"(ceil({percent} * (size + y_size) / {100 + percent} - 1e-6) - least(shared, y_shared))"
+    possible = F.expr(f"place <= n - {needed} + 1 AND y_place <= y_n - {needed} + 1")
+    by_extra = (x.select("class_id", "component", "size", "shared").join(ranked, "class_id")
+                .join(y.select("y", "other", F.col("size").alias("y_size"), "y_shared", "settled")
+                      .join(ranked.select("a", "extra", F.col("class_id").alias("y"), F.col("place").alias("y_place"), F.col("n").alias("y_n")), "y"),
+                      ["a", "extra"]).where(once & possible))
     least, most = F.ceil(F.col("size") * percent / 100), F.floor(F.col("shared") * (100 + percent) / percent - F.col("size") + 1e-6)
     by_size = (x.where(least <= most).select("a", "class_id", "component", F.explode(F.sequence(least, most)).alias("size"))
                .join(y.drop("extras"), ["a", "size"]).where("component <> other AND class_id <> y"))
