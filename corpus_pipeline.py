@@ -16,6 +16,9 @@ from farelens.llm.personal_data import personal_data
 from farelens.llm.scratch import stored
 from farelens.llm.toxicity import THRESHOLD, toxicity_scores
 
+#: Words in a shingle when near duplicates are dropped: shorter ones also match texts that merely share phrases.
+SHINGLE_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -28,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that repeat the kept ``doc_id``, one remains. Rows without a ``doc_id`` all stay.
     """
-    dropped = stored(near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
+    dropped = stored(near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS).where("NOT kept").select("doc_id").distinct(), "dropped")
     repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     once = docs.join(repeated, "doc_id", "left_anti")
     first = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -84,6 +84,14 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_texts_with_a_few_changed_words_are_no_near_duplicates(spark):
+    words = sentence(70, 60).split()
+    changed = [f"new{i}" if i in (15, 30, 45) else x for i, x in enumerate(words)]
+    table = docs(spark, [" ".join(words), " ".join(changed), " ".join([*words, "end"])])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1}
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     copied, question = sentence(50, 80), sentence(60, 25)
     # Made-up rows: an insult, near copies, a leaked question, an address and clean texts.
