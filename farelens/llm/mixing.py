@@ -33,7 +33,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: flo
     source's size to the power ``smoothing``, which lifts small sources. The mix
     has ``size`` times the characters of ``docs``. ``length`` may name a column
     that holds each text's characters, so that they need not be counted again;
-    a null there counts as none.
+    where it is null, they are counted from the text.
 
     A source's mean repetition rate is its target over its size. A document's
     number of copies is the Poisson quantile of a number hashed from its
@@ -48,7 +48,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, *, size: flo
     partitions and sorted within them by ``place``, a hash of document and copy.
     """
     own = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
-    sizes = docs.groupBy("source").agg(F.sum(F.col(length) if length else F.length("text")).alias("chars")).where("chars > 0")
+    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.col(length), F.length("text")) if length else F.length("text")).alias("chars")).where("chars > 0")
     if weights is None:
         share = F.pow("chars", F.lit(smoothing))
     else:

@@ -28,6 +28,14 @@ def test_mix_meets_its_weights_and_repeats_itself(spark):
     assert mixed(no_docs(spark)).count() == 0 and mixed(odd_docs(spark, "a b"), size=20.0).where("text = 'a b'").count() > 0
 
 
+def test_mix_counts_texts_whose_length_is_missing(spark):
+    table = docs(spark, ["word " * 20] * 60, sources=("a", "b", "c"))
+    missing = (F.col("source") == "a") | ((F.col("source") == "b") & (F.col("doc_id") % 2 == 0))
+    gaps = table.withColumn("n_chars", F.when(~missing, F.col("n_chars")))
+    rates = {r.source: r.rate for r in mixed(gaps, size=5.0, length="n_chars").select("source", "rate").distinct().collect()}
+    assert rates.keys() == {"a", "b", "c"} and all(abs(x - 5) < 1e-9 for x in rates.values())
+
+
 def test_archive_round_trip(spark):
     big = "é<p>" * 400
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "http://c\r\nX: y", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big), (6, "u", "")]
