@@ -1,8 +1,8 @@
 """Credentials in documents, told from copied examples by who else has them.
 
 Candidates are found by pattern, then counted over the whole corpus: a value
-that many owners share is an example from some tutorial; one that a single
-owner has may be live. Only built-in column functions are used.
+that many owners share, or that stands in many documents of one owner, is an
+example from some tutorial; one that a single owner has in a few may be live. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ PATTERNS = {
     "other": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])([A-Za-z0-9+/_-]{20,}+)", 1, 20, ()),
 }
 BASE = ("assign", "access", "hex")
-#: A value found with more owners than this is a copied example.
-FEW_OWNERS = 1
+#: A value found with more owners, or in more documents, than this is a copied example.
+FEW_OWNERS, FEW_DOCUMENTS = 1, 10
 
 
 def _matches(kind: str) -> Column:
@@ -62,9 +62,10 @@ def secret_spans(docs: DataFrame, *, owner: str = "source") -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, the counts ``n_assign``,
     ``n_access`` and ``n_hex``, ``base_sha256`` (digest of the spans of these
     kinds), ``spans`` (those and the live-looking strings of no known form),
-    ``n_live`` (values that one owner has) and ``n_example`` (values that are
-    copied between owners). A null text is empty. Documents without an owner
-    count as one owner.
+    ``n_live`` (values that one owner has in a few documents) and ``n_example``
+    (values copied between owners or through many documents). A null text is
+    empty. Documents without an owner count as one owner; rows that repeat a
+    ``doc_id`` count as one document, those without one each as their own.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", F.col(owner).cast("string").alias("owner"), text.alias("text")).withColumn("lowered", F.lower("text"))
@@ -74,12 +75,14 @@ def secret_spans(docs: DataFrame, *, owner: str = "source") -> DataFrame:
     other = F.filter("other", lambda x: ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     found = stored(found.withColumn("other", other).withColumn("row_id", F.monotonically_increasing_id()), "secrets")
 
-    each = found.select("row_id", "owner", F.explode(F.concat(*PATTERNS)).alias("span")).select(
-        "row_id", F.coalesce("owner", F.lit("")).alias("owner"), F.sha2("span.value", 256).alias("name"), "span")
-    owners = each.select("name", "owner").distinct().groupBy("name").agg(F.count("*").alias("owners"))
-    live = F.col("owners") <= FEW_OWNERS
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("row_id")).alias("row"))
+    each = found.select("row_id", "owner", document.alias("document"), F.explode(F.concat(*PATTERNS)).alias("span")).select(
+        "row_id", F.coalesce("owner", F.lit("")).alias("owner"), "document", F.sha2("span.value", 256).alias("name"), "span")
+    copies = each.select("name", "owner", "document").distinct().groupBy("name", "owner").agg(F.count("*").alias("documents"))
+    holders = copies.groupBy("name").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
+    live = (F.col("owners") <= FEW_OWNERS) & (F.col("documents") <= FEW_DOCUMENTS)
     is_other = F.col("span.kind") == len(BASE)
-    judged = each.join(owners, "name").groupBy("row_id").agg(
+    judged = each.join(holders, "name").groupBy("row_id").agg(
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_example"),
         F.collect_list(F.when(live & is_other, F.col("span"))).alias("live_other"))
     base = _joined(known)

@@ -134,3 +134,10 @@ def test_secrets_and_their_owners(spark):
     assert found[6].spans == "other:3:23" and found[6].n_assign == 0
     assert secret_spans(odd_docs(spark, texts[0])).count() == 8
     assert secret_spans(no_docs(spark)).count() == 0
+
+
+def test_a_secret_copied_through_one_owner_is_an_example(spark):
+    # Made-up credentials: one in many documents of a single owner, one in two of them.
+    texts = ["password=copied1x"] * 20 + ["password=own2key"] * 2
+    found = secret_spans(docs(spark, texts, sources=("a",))).groupBy("n_live", "n_example").count().collect()
+    assert {tuple(r) for r in found} == {(0, 1, 20), (1, 0, 2)}
