@@ -141,3 +141,14 @@ def test_a_secret_copied_through_one_owner_is_an_example(spark):
     texts = ["password=copied1x"] * 20 + ["password=own2key"] * 2
     found = secret_spans(docs(spark, texts, sources=("a",))).groupBy("n_live", "n_example").count().collect()
     assert {tuple(r) for r in found} == {(0, 1, 20), (1, 0, 2)}
+
+
+def test_a_question_is_found_beside_its_variants(spark):
+    item = "when the train with 12 cars leaves the town at 9 in the morning then how far does it go before 30 people get off and 4 get on"
+    # Made-up variants of the question with other values, on one sheet.
+    variants = [item.replace("12", a).replace("9", b).replace("30", c).replace(" 4 ", f" {d} ") for a, b, c, d in
+                (("71", "2", "55", "8"), ("20", "8", "41", "6"), ("33", "5", "18", "7"), ("64", "3", "90", "1"), ("15", "6", "27", "9"))]
+    halves = item.replace("then how", "then you may ask how")
+    texts = [". ".join([*variants, item]), f"{variants[0]}. {sentence(1, 50)}. {variants[1]}", halves]
+    found = benchmark_leaks(docs(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"), consistency=1.0).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2}
