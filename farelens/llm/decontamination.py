@@ -126,10 +126,10 @@ def _slots(values: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Template windows of every question."""
+    """Template windows of every question; those that have none get exact windows."""
     for batch in small_batches(batches):
         found = np.zeros(batch.num_rows, dtype=bool)
-        for n, exact, runs, at, text, values, first in _both_windows(batch.column("text"), [(n, e) for e in (False,) for n in range(SHORTEST, WINDOW + 1)]):
+        for n, exact, runs, at, text, values, first in _both_windows(batch.column("text"), [(n, e) for e in (False, True) for n in range(SHORTEST, WINDOW + 1)]):
             length = np.diff(first)[text]
             own = np.flatnonzero(((length == n) | ((length > n) & (n == WINDOW))) & ~(exact & found[text]))
             runs, at, text = runs[own], at[own], text[own]
@@ -228,7 +228,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float =
     occur in the document, and at least ``consistency`` of the slots agree with
     one mapping of the question's values to the document's (1.0 if it has no
     slots). Both must hold for one occurrence, so a document may repeat the
-    question with other values. ``text_key`` is ``xxhash64(text)`` and tells apart rows that repeat
+    question with other values. A question that is mostly values is found only
+    as it stands, word for word. ``text_key`` is ``xxhash64(text)`` and tells apart rows that repeat
     or lack a ``doc_id``; equal rows give one result. Null and empty texts
     match nothing, and so do questions of fewer than five words.
 

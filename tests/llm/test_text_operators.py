@@ -152,3 +152,10 @@ def test_a_question_is_found_beside_its_variants(spark):
     texts = [". ".join([*variants, item]), f"{variants[0]}. {sentence(1, 50)}. {variants[1]}", halves]
     found = benchmark_leaks(docs(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"), consistency=1.0).collect()
     assert {r.doc_id for r in found} == {0, 1, 2}
+
+
+def test_questions_of_mostly_values_are_found_word_for_word(spark):
+    item = "Sort 12, 7, 93, 41, 5, 18, 66, 2, 30 and 11"
+    texts = [f"{sentence(1, 20)} {item}. {sentence(2, 20)}", item.replace("7", "8").replace("5", "6").replace("30", "31"), sentence(3, 40)]
+    found = benchmark_leaks(docs(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.coverage) for r in found] == [(0, 1.0)]
