@@ -12,7 +12,7 @@ from rows import docs, no_docs, odd_docs, sentence
 from farelens.llm.components import connected_components
 from farelens.llm.decontamination import benchmark_leaks
 from farelens.llm.near_duplicates import near_duplicate_groups
-from farelens.llm.passages import edits, shared_passages
+from farelens.llm.passages import edits, passages, shared_passages
 from farelens.llm.personal_data import base_spans, personal_data
 from farelens.llm.secrets import secret_spans
 from farelens.llm.words import LONG_WORD, split_words
@@ -159,3 +159,29 @@ def test_questions_of_mostly_values_are_found_word_for_word(spark):
     texts = [f"{sentence(1, 20)} {item}. {sentence(2, 20)}", item.replace("7", "8").replace("5", "6").replace("30", "31"), sentence(3, 40)]
     found = benchmark_leaks(docs(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert [(r.doc_id, r.coverage) for r in found] == [(0, 1.0)]
+
+
+def test_a_second_passage_far_from_a_long_one_is_found():
+    first, second = sentence(1, 200).split(), sentence(2, 90).split()
+    changed = [f"new{i}" if i in (20, 45, 70) else x for i, x in enumerate(second)]
+    a, b = (split_words(pa.array([" ".join(x)])).hashes for x in (first + sentence(3, 80).split() + second, first + sentence(4, 80).split() + changed))
+    assert sorted(passages(a, b, 50, 0.8)) == [(0, 200, 0, 200, 0), (280, 370, 280, 370, 3)]
+
+
+def test_passages_with_many_changed_words_are_found(spark):
+    rng, texts = random.Random(8), []
+    for i in range(80):
+        words = sentence(i + 1000, 60 if i % 2 else 80).split()
+        changed = rng.sample(range(5, len(words) - 5), len(words) // 10 if i % 2 else 12)
+        texts += [f"{sentence(i + 2000, 30)} {' '.join(words)}", f"{' '.join(f'new{k}' if k in changed else x for k, x in enumerate(words))} {sentence(i + 3000, 30)}"]
+    found = {(r.other_id, r.doc_id) for r in shared_passages(docs(spark, texts)).collect()}
+    assert found == {(i, i + 1) for i in range(0, 160, 2)}
+
+
+def test_a_passage_is_found_though_an_earlier_document_holds_a_part(spark):
+    texts = []
+    for i in range(20):
+        words = sentence(i + 4000, 60).split()
+        texts += [" ".join(words[: 40 if i % 2 else 45]) + " " + sentence(i + 5000, 40), *(f"{sentence(i + k, 30)} {' '.join(words)}" for k in (6000, 7000))]
+    found = {(r.other_id, r.doc_id) for r in shared_passages(docs(spark, texts)).collect()}
+    assert found == {(i + 1, i + 2) for i in range(0, 60, 3)}
