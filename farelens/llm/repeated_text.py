@@ -19,12 +19,10 @@ from farelens.llm.suffixes import eight_bytes, suffix_ranks
 from farelens.llm.words import BLOCK, mix, small_batches, text_bytes
 
 WINDOW = 200
-#: Bytes of the strings whose least hash is the key of a window, a power of two.
-GRAM = 64
-#: Neighbouring windows with one key are a piece of at most this many; five grams then cover all of its bytes.
-PIECE = 5 * GRAM - WINDOW
-#: Different pieces with one key that are sorted together. Windows of larger groups meet by a hash of their own.
-CROWD = 500
+#: Bytes of the strings whose least hash is the key of a window: more than half of it, so that three of them cover neighbouring windows with one key.
+GRAM = 128
+#: Different pieces with one key that are sorted together, about a megabyte. Windows of larger groups meet by a hash of their own.
+CROWD = 5000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
@@ -74,13 +72,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = inside & np.concatenate(([True], ~inside[:-1] | (keys[1:] != keys[:-1]) | (grams[: len(keys)] == keys)[:-1]))[: len(keys)]
             starts = np.flatnonzero(first)
             stops = np.flatnonzero(inside & np.concatenate((first[1:] | ~inside[1:], [True]))[: len(keys)]) + 1
-            parts = -(-(stops - starts) // PIECE)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            starts = np.repeat(starts, parts) + nth * PIECE
-            size = np.minimum(np.repeat(stops, parts) - starts, PIECE)
+            size = stops - starts
             piece = size.astype(np.uint64)
-            stop = starts + size + WINDOW - 1
-            for place in (starts, starts + GRAM, starts + 2 * GRAM, stop - 2 * GRAM, stop - GRAM):
+            for place in (starts, starts + WINDOW - GRAM, stops + WINDOW - 1 - GRAM):
                 piece = mix(piece * np.uint64(_BASE) + grams[place])
             text = np.searchsorted(at, starts + low, side="right") - 1
             yield pa.RecordBatch.from_arrays([
