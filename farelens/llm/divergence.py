@@ -25,7 +25,7 @@ MIN_DOCS = 10
 SCALE, SMOOTHING = 1_000_000_000, 2
 TOP_TERMS = 10
 #: Bytes of the first prefixes; each level doubles them.
-FIRST_BYTES = 6
+FIRST_BYTES = 8
 #: Bits of the filter that turns away dropped prefixes. What slips through is counted like the rest, so results don't depend on it.
 _FILTER_BITS = 1 << 27
 #: Terms and sources compared at once.
