@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import is_valid_number, trip_label, whole_minutes
 from farelens.operators.broadcast import bounded_broadcast
-from farelens.sources.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from farelens.sources.schemas import BRONZE_COLUMNS
 
 
 def rules() -> list[tuple[str, Column]]:
@@ -94,12 +94,7 @@ def clean_trips(bronze: DataFrame, zones: DataFrame,
     return silver
 
 
-def rejected_trips(bronze: DataFrame) -> DataFrame:
-    """Bronze rows the cleaning drops, each with the first rule it fails."""
+def rejected_trips(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows the cleaning drops, each with the first rule it fails; ``keep`` names further columns to carry along."""
     return (bronze.filter(~passes_cleaning())
-                  .select(*BRONZE_COLUMNS, first_failed_rule().alias("reason")))
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    """Only the silver columns, in order."""
-    return df.select(*SILVER_COLUMNS)
+                  .select(*BRONZE_COLUMNS, first_failed_rule().alias("reason"), *keep))

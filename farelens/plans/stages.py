@@ -2,19 +2,21 @@
 
 Stages share nothing but the tables in a :class:`TableStore`:
 
-* ``ingest_trips`` writes bronze trips, a month at a time;
+* ``ingest_trips`` writes bronze trips, a delivered file at a time;
 * ``ingest_zones`` writes the zone lookup;
 * ``clean`` reads bronze and zones and writes silver, partitioned by pickup day;
 * ``analyze`` reads silver and writes the seven reports as gold tables.
 
 ``run`` runs them in order and stops at the first failure; tables written by
-earlier stages stay as they are. Every write replaces its table (or months)
+earlier stages stay as they are. Every write replaces its table (or files)
 all-or-nothing, so a rerun over the same input yields the same tables.
+``run_day`` is the daily job: it does only what newly arrived files call for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,10 @@ from farelens.plans import inputs, reports
 from farelens.plans.diagnostics import bronze_rows_per_day, deliveries_to_load
 from farelens.sources.deliveries import (
     NoMonthlyFiles,
-    deliveries_of_rank,
     ranked_deliveries,
     with_bronze_columns,
 )
-from farelens.sources.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_MONTH_SCHEMA, ZONE_SCHEMA
+from farelens.sources.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_MONTH_SCHEMA, SOURCE_FILE, ZONE_SCHEMA
 from farelens.sources.tables import TableStore, new_version, shared_root
 from farelens.sources.zones import parse_zone_lines
 
@@ -58,21 +59,31 @@ class NoMonthInName(ValueError):
     """Raised when a file to load matches the monthly pattern but names no month."""
 
 
+def rows_of(rows: DataFrame, deliveries: list[tuple]) -> DataFrame:
+    """Rows of the given ``(source_file, delivered_at)`` deliveries: a short list, which Spark broadcasts by its size."""
+    chosen = rows.sparkSession.createDataFrame(deliveries, "source_file string, delivered_at timestamp_ntz")
+    return rows.join(chosen, ["source_file", "delivered_at"], "left_semi")
+
+
 def _load(store: TableStore, rows: DataFrame, deliveries: list[tuple]) -> IngestReport:
-    """Replace the months of the given ``(source_file, delivered_at)`` deliveries in bronze."""
-    months = {name: month_in_name(name) for name, _ in deliveries}
-    if nameless := sorted(name for name, month in months.items() if not month):
+    """Replace the files of the given ``(source_file, delivered_at)`` deliveries in bronze."""
+    if nameless := sorted(name for name, _ in deliveries if not month_in_name(name)):
         raise NoMonthInName(f"no YYYY-MM in the file names {', '.join(nameless)}")
-    chosen = store.spark.createDataFrame(deliveries, "source_file string, delivered_at timestamp_ntz")
-    # A short list of files, which Spark broadcasts by its size.
-    wanted = rows.join(chosen, ["source_file", "delivered_at"], "left_semi")
-    store.replace_months(BRONZE_TABLE, with_bronze_columns(wanted), set(months.values()))
-    counts = {r["source_file"]: r["count"] for r in wanted.groupBy("source_file").count().collect()}
-    report = IngestReport({name: counts.get(name, 0) for name in months})
+    files = {name: str(at) for name, at in deliveries}
+    store.replace_files(BRONZE_TABLE, with_bronze_columns(rows_of(rows, deliveries), keep=("source_file",)), files)
+    # The written load is counted from its files' footers; the input is not read again.
+    counts = count_per_file(store, BRONZE_TABLE, BRONZE_SCHEMA, files)
+    report = IngestReport({name: counts.get(name, 0) for name in files})
     record_run(store, [(name, at, "succeeded", report.rows_per_file[name]) for name, at in deliveries])
     return report
 
 
+def count_per_file(store: TableStore, table: str, schema: T.StructType, files: Iterable[str]) -> dict[str, int]:
+    """Stored rows of some files; files without rows have no entry."""
+    stored = store.read_files(table, T.StructType([*schema.fields, SOURCE_FILE]), files)
+    return {r["source_file"]: r["count"] for r in stored.groupBy("source_file").count().collect()}
+
+
 def ingest_trips(store: TableStore, rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB,
                  files: list[str] | None = None, only_new: bool = False) -> IngestReport:
     """Load the latest delivery of every monthly file into bronze.
@@ -81,19 +92,17 @@ def ingest_trips(store: TableStore, rows: DataFrame, pattern: str = MONTHLY_FILE
     ``files`` limits the load to some of them. With ``only_new``, deliveries that this store has loaded are skipped.
     Raises :class:`NoMonthlyFiles` when no file matches, and
     :class:`NoMonthInName` when a matching file names no month, before writing
-    anything. The months loaded are replaced as a whole; several files of one
-    month belong into one load.
+    anything. Each file loaded replaces its own earlier rows, so several files
+    may belong to one month.
     """
     latest = [(d["source_file"], d["delivered_at"]) for d in
               ranked_deliveries(rows, pattern).filter("newest_rank = 1").orderBy("source_file").collect()
               if files is None or d["source_file"] in files]
     if not latest:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
-    if only_new and store.exists(LOAD_RUNS_TABLE):
-        done = {(r["source_file"], r["delivered_at"]) for r in store.read(LOAD_RUNS_TABLE).filter("status = 'succeeded'").collect()}
-        # A month is replaced whole, so a new file brings along the others of its month.
-        new = {month_in_name(d[0]) for d in latest if d not in done}
-        latest = [d for d in latest if month_in_name(d[0]) in new]
+    if only_new:
+        stored = store.file_deliveries(BRONZE_TABLE)
+        latest = [(name, at) for name, at in latest if stored.get(name) != str(at)]
     return _load(store, rows, latest) if latest else IngestReport()
 
 
@@ -114,7 +123,7 @@ def store_zones(store: TableStore, zones: DataFrame) -> int:
 
 
 def read_bronze(store: TableStore) -> DataFrame:
-    return store.read_months(BRONZE_TABLE, BRONZE_SCHEMA)
+    return store.read_files(BRONZE_TABLE, BRONZE_SCHEMA)
 
 
 def read_zones(store: TableStore) -> DataFrame:
@@ -122,51 +131,52 @@ def read_zones(store: TableStore) -> DataFrame:
 
 
 def read_silver(store: TableStore, with_month: bool = False) -> DataFrame:
-    df = store.read_months(SILVER_TABLE, SILVER_MONTH_SCHEMA)
+    df = store.read_files(SILVER_TABLE, SILVER_MONTH_SCHEMA)
     return df if with_month else df.select(*SILVER_COLUMNS)
 
 
-def stale_months(store: TableStore) -> list[str]:
-    """Months whose silver or quarantine is older than their bronze load or the zone table.
+def stale_files(store: TableStore) -> list[str]:
+    """Files whose silver or quarantine is older than their bronze load or the zone table.
 
-    Versions are clock-ordered, so a month needs cleaning when its bronze
+    Versions are clock-ordered, so a file needs cleaning when its bronze
     load, or the current zone table, was written after either was. A run that
     stopped between the two writes is thus made good by the next.
     """
-    bronze = store.month_owners(BRONZE_TABLE)
-    silver, rejected = store.month_owners(SILVER_TABLE), store.month_owners(QUARANTINE_TABLE)
+    bronze = store.file_owners(BRONZE_TABLE)
+    silver, rejected = store.file_owners(SILVER_TABLE), store.file_owners(QUARANTINE_TABLE)
     zones = store.versions(ZONES_TABLE)
     zones_version = zones[-1] if zones else ""
-    return sorted(m for m, v in bronze.items() if min(silver.get(m, ""), rejected.get(m, "")) < max(v, zones_version))
+    return sorted(f for f, v in bronze.items() if min(silver.get(f, ""), rejected.get(f, "")) < max(v, zones_version))
 
 
 def clean(store: TableStore, passengers: tuple[float, float] | None = None,
           rebuild: bool = False) -> int:
     """Clean stored bronze into silver; returns rows written.
 
-    Only months whose bronze or zones changed since their silver was written
-    are cleaned, so a run after one corrected delivery rewrites one month. With
+    Only files whose bronze or zones changed since their silver was written
+    are cleaned, so a run after one corrected delivery rewrites one file. With
     ``rebuild``, or another rider rule than last time, all of them are. The bronze rows the cleaning drops go to a
     quarantine table beside silver, each with the first rule it fails.
     """
     rule = str(passengers)
     known = store.read(CLEAN_RULE_TABLE).first()["rule"] if store.exists(CLEAN_RULE_TABLE) else None
-    months = sorted(store.month_owners(BRONZE_TABLE)) if rebuild or rule != known else stale_months(store)
-    if not months:
+    owners = store.file_owners(BRONZE_TABLE)
+    files = sorted(owners) if rebuild or rule != known else stale_files(store)
+    if not files:
         return 0
-    bronze = read_bronze(store).filter(F.col("source_month").isin(months))
-    silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month",))
-    store.replace_months(SILVER_TABLE, silver, months)
-    # Rejected rows are few; one folder per month keeps their files large.
-    store.replace_months(QUARANTINE_TABLE, rejected_trips(bronze), months, partition_by=())
+    bronze = store.read_files(BRONZE_TABLE, T.StructType([*BRONZE_SCHEMA.fields, SOURCE_FILE]), files)
+    silver = clean_trips(bronze, read_zones(store), passengers=passengers, keep=("source_month", "source_file"))
+    store.replace_files(SILVER_TABLE, silver, files)
+    # Rejected rows are few; one folder per file keeps its files large.
+    store.replace_files(QUARANTINE_TABLE, rejected_trips(bronze, keep=("source_file",)), files, partition_by=())
     if rule != known:
         store.replace(CLEAN_RULE_TABLE, store.spark.createDataFrame([(rule,)], "rule string"))
-    return read_silver(store, with_month=True).filter(F.col("source_month").isin(months)).count()
+    return store.read_files(SILVER_TABLE, SILVER_MONTH_SCHEMA, files).count()
 
 
 def read_quarantine(store: TableStore) -> DataFrame:
     """Bronze rows the cleaning dropped, with the first rule each fails."""
-    return store.read_months(QUARANTINE_TABLE, REJECTED_SCHEMA)
+    return store.read_files(QUARANTINE_TABLE, REJECTED_SCHEMA)
 
 
 def analyze(store: TableStore) -> dict[str, DataFrame]:
@@ -183,7 +193,7 @@ def run(store: TableStore, rows: DataFrame, zone_lines: DataFrame) -> DataFrame:
     """Ingest, clean and analyze in order; returns the stored silver trips.
 
     A repeated run loads only deliveries that are new to the store and cleans
-    only the months that they, or changed zones, touch.
+    only the files that they, or changed zones, touch.
     """
     ingest_trips(store, rows, only_new=True)
     ingest_zones(store, zone_lines)
@@ -195,21 +205,20 @@ def run(store: TableStore, rows: DataFrame, zone_lines: DataFrame) -> DataFrame:
 def replace_months(store: TableStore, rows: DataFrame, zones: DataFrame,
                    pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:
     """Build silver from the first delivery of every monthly file, then apply
-    each later delivery in arrival order, replacing only that file's month.
+    each later delivery in arrival order, replacing only that file's trips.
 
     Returns silver with ``source_month``. The result equals a full rebuild
-    from the latest deliveries, while each refresh rewrites only the months
-    delivered again.
+    from the latest deliveries, while each refresh rewrites only the files
+    delivered again. The deliveries are listed once, whatever their number.
     """
-    catalog = ranked_deliveries(rows, pattern).collect()
+    catalog = ranked_deliveries(rows, pattern).collect()  # one row for each delivery of a monthly file
     if not catalog:
         raise NoMonthlyFiles(f"no delivered file matches {pattern}")
     for rank in range(1, max(d["arrival_rank"] for d in catalog) + 1):
-        files = {d["source_file"]: month_in_name(d["source_file"])
-                 for d in catalog if d["arrival_rank"] == rank}
-        delivered = with_bronze_columns(deliveries_of_rank(rows, "arrival_rank", rank, pattern))
-        silver = clean_trips(delivered, zones, keep=("source_month",))
-        store.replace_months(SILVER_TABLE, silver, set(files.values()))
+        deliveries = [(d["source_file"], d["delivered_at"]) for d in catalog if d["arrival_rank"] == rank]
+        delivered = with_bronze_columns(rows_of(rows, deliveries), keep=("source_file",))
+        silver = clean_trips(delivered, zones, keep=("source_month", "source_file"))
+        store.replace_files(SILVER_TABLE, silver, [name for name, _ in deliveries])
     return read_silver(store, with_month=True)
 
 
@@ -221,9 +230,9 @@ def register_layers(store: TableStore) -> list[str]:
     """
     names = []
     present = {
-        "raw_trips": (bool(store.month_owners(BRONZE_TABLE)), read_bronze),
+        "raw_trips": (bool(store.file_owners(BRONZE_TABLE)), read_bronze),
         "zones": (store.exists(ZONES_TABLE), read_zones),
-        "clean_trips": (bool(store.month_owners(SILVER_TABLE)), read_silver),
+        "clean_trips": (bool(store.file_owners(SILVER_TABLE)), read_silver),
     }
     for view, (stored, reader) in present.items():
         if stored:
@@ -256,7 +265,7 @@ def resume_ingest(store: TableStore, rows: DataFrame, log: DataFrame,
                   pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:
     """Load only the latest monthly deliveries that no earlier run loaded.
 
-    Months already loaded are left untouched. Each outcome is recorded in the
+    Files already loaded are left untouched. Each outcome is recorded in the
     run log table. Returns the deliveries that were loaded.
     """
     todo = deliveries_to_load(rows, log, pattern).collect()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, glob_to_regex, is_monthly_file, month_of_file
-from farelens.operators.broadcast import bounded_broadcast, collect_bounded
+from farelens.operators.broadcast import collect_bounded
 from farelens.sources.schemas import BRONZE_COLUMNS, DELIVERY_COLUMNS, TRIP_INPUT_TYPES
 
 
@@ -195,20 +195,11 @@ def latest_delivery_rows(rows: DataFrame, pattern: str = MONTHLY_FILE_GLOB) -> D
     return rows.join(small, list(DELIVERY_COLUMNS), "left_semi")
 
 
-def deliveries_of_rank(rows: DataFrame, rank_col: str, rank: int,
-                       pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:
-    """Rows of the deliveries with the given rank (see :func:`ranked_deliveries`)."""
-    chosen = bounded_broadcast(
-        ranked_deliveries(rows, pattern).filter(F.col(rank_col) == rank).select(*DELIVERY_COLUMNS))
-    return rows.join(chosen, list(DELIVERY_COLUMNS), "left_semi")
-
-
-def with_bronze_columns(rows: DataFrame, keep_tags: bool = False) -> DataFrame:
-    """Add ``source_month`` and ``pickup_date`` and order the bronze columns."""
+def with_bronze_columns(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``source_month`` and ``pickup_date`` and order the bronze columns; ``keep`` names further columns to carry along."""
     out = rows.withColumn("source_month", month_of_file("source_file")) \
               .withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-    cols = list(BRONZE_COLUMNS) + (list(DELIVERY_COLUMNS) if keep_tags else [])
-    return out.select(*cols)
+    return out.select(*BRONZE_COLUMNS, *keep)
 
 
 def bronze_from_files(spark: SparkSession, data_dir: str, pattern: str = MONTHLY_FILE_GLOB) -> DataFrame:

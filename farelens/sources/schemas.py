@@ -25,6 +25,8 @@ DELIVERY_COLUMNS = ("source_file", "delivered_at")
 
 BRONZE_COLUMNS = ("source_month", *TRIP_INPUT_TYPES, "pickup_date")
 
+SOURCE_FILE = T.StructField("source_file", T.StringType())
+
 BRONZE_SCHEMA = T.StructType(
     [T.StructField("source_month", T.StringType())]
     + [T.StructField(name, dtype) for name, dtype in TRIP_INPUT_TYPES.items()]

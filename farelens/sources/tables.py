@@ -3,19 +3,19 @@
 Layout under a root folder::
 
     <root>/<table>/v=<version>/...                 whole-table versions
-    <root>/<table>/load=<version>/_MONTHS          months a load replaces
-    <root>/<table>/load=<version>/source_month=<YYYY-MM>/pickup_date=<date>/part-*.parquet
+    <root>/<table>/load=<version>/_FILES           files a load replaces, and the delivery of each
+    <root>/<table>/load=<version>/source_file=<name>/source_month=<YYYY-MM>/pickup_date=<date>/part-*.parquet
 
 Every write goes to a new folder, and the folder only counts once Spark's
 commit has written its ``_SUCCESS`` marker. A failed or interrupted write
 therefore leaves the previous contents readable, and a reader never sees a
 half-written table.
 
-Month tables (bronze and silver trips) are replaced a month at a time: a load
-lists the months it replaces, and for each month the newest complete load
-that lists it holds the month's rows. A month listed by a load but without
-rows in it becomes empty. Loads keep the ``pickup_date`` partitions, so a
-filter on the pickup day prunes files.
+File tables (bronze and silver trips) are replaced a delivered file at a time: a
+load lists the files it replaces, and for each file the newest complete load that
+lists it holds its rows. A file listed by a load but without rows in it becomes
+empty. Several files may belong to one month. Loads keep the month and
+``pickup_date`` partitions, so a filter on the pickup day prunes files.
 
 Versions are ordered text. By default they come from the clock; a caller that
 replays the same input (for example a stream batch after a restart) passes a
@@ -26,14 +26,17 @@ written twice.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MONTH_COLUMN = "source_month"
-MONTH_LIST_FILE = "_MONTHS"
+FILE_COLUMN = "source_file"
+FILE_LIST = "_FILES"
 SUCCESS_FILE = "_SUCCESS"
 
 
@@ -68,6 +71,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: set[str] = set()  # folders of this run, the only ones it may remove
 
     # --- file system helpers -------------------------------------------------
 
@@ -124,6 +128,7 @@ class TableStore:
         version = version or new_version()
         path = f"{self.table_path(name)}/v={version}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        self._written.add(path)
         return version
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -136,43 +141,42 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.table_path(name)}/v={versions[-1]}")
 
-    # --- month tables --------------------------------------------------------
+    # --- file tables ---------------------------------------------------------
 
-    def loads(self, name: str) -> dict[str, list[str]]:
-        """Complete loads of a month table and the months each replaces."""
+    def loads(self, name: str) -> dict[str, dict[str, str]]:
+        """Complete loads of a file table, oldest first: the files each replaces, and the delivery of each."""
         base = self.table_path(name)
         out = {}
         for v in self._children(base, "load="):
             path = f"{base}/load={v}"
-            if self._complete(path) and self._fs.exists(self._Path(path, MONTH_LIST_FILE)):
-                text = self._read_text(f"{path}/{MONTH_LIST_FILE}")
-                out[v] = [m for m in text.splitlines() if m]
+            if self._complete(path) and self._fs.exists(self._Path(path, FILE_LIST)):
+                out[v] = json.loads(self._read_text(f"{path}/{FILE_LIST}"))
         return out
 
-    def month_owners(self, name: str) -> dict[str, str]:
-        """For each month, the newest complete load that replaced it."""
-        owners: dict[str, str] = {}
-        for version, months in sorted(self.loads(name).items()):
-            for m in months:
-                owners[m] = version
-        return owners
+    def file_owners(self, name: str) -> dict[str, str]:
+        """For each file, the newest complete load that replaced it."""
+        return {file: version for version, files in self.loads(name).items() for file in files}
 
-    def replace_months(self, name: str, df: DataFrame, months: Iterable[str],
-                       partition_by: Iterable[str] = ("pickup_date",),
-                       version: str | None = None) -> str | None:
-        """Replace the listed months of a month table with the rows of ``df``.
+    def file_deliveries(self, name: str) -> dict[str, str]:
+        """For each file, which delivery of it the table holds, as given to :meth:`replace_files`."""
+        return {file: delivery for files in self.loads(name).values() for file, delivery in files.items()}
 
-        ``df`` carries a ``source_month`` column; its rows must belong to the
-        listed months. Rows go to a new load partitioned by month and
-        ``partition_by``; the load takes effect for all its months at once
-        when the write commits.
+    def replace_files(self, name: str, df: DataFrame, files: Mapping[str, str] | Iterable[str],
+                      partition_by: Iterable[str] = ("source_month", "pickup_date"),
+                      version: str | None = None) -> str | None:
+        """Replace the listed files of a file table with the rows of ``df``.
+
+        ``df`` carries a ``source_file`` column; its rows must belong to the
+        listed files, which may each name their delivery. Rows go to a new load
+        partitioned by file and ``partition_by``; the load takes effect for all
+        its files at once when the write commits.
 
         A caller replaying the same input passes the same ``version``: when a
         complete load with that version exists nothing is written and None is
         returned; a half-written one is left alone and ignored, and the rows
         go to a new load whose version sorts right after it.
         """
-        months = sorted(set(months))
+        files = dict(files) if isinstance(files, Mapping) else dict.fromkeys(files, "")
         version = version or new_version()
         done = [v for v in self.loads(name) if v == version or v.startswith(version + ".")]
         if done:
@@ -181,37 +185,52 @@ class TableStore:
             version = f"{version}.{new_version()}"
         path = f"{self.table_path(name)}/load={version}"
         self._fs.mkdirs(self._Path(path))
-        self._write_text(f"{path}/{MONTH_LIST_FILE}", "\n".join(months) + "\n")
-        keys = [MONTH_COLUMN, *partition_by]
+        self._write_text(f"{path}/{FILE_LIST}", json.dumps(files, sort_keys=True))
+        keys = [FILE_COLUMN, *partition_by]
         # Rebalance on the partition keys: adaptive execution merges small days
         # into one task and splits a hot day across several, so each task
         # writes few, well-sized files.
         df.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(path)
+        self._written.add(path)
         return version
 
-    def read_months(self, name: str, schema: T.StructType) -> DataFrame:
-        """Current rows of a month table: each month from its newest load.
+    def read_files(self, name: str, schema: T.StructType, files: Iterable[str] | None = None) -> DataFrame:
+        """Current rows of a file table: each file from its newest load.
 
         ``schema`` gives every column, partition columns included, so types
-        do not depend on how folder names parse.
+        do not depend on how folder names parse. ``files`` limits the rows to some files.
         """
-        owners = self.month_owners(name)
+        owners = self.file_owners(name)
         if not owners:
-            raise TableNotFound(f"month table {name} has no complete load under {self.root}")
+            raise TableNotFound(f"file table {name} has no complete load under {self.root}")
+        wanted = set(owners) if files is None else set(files)
         by_load: dict[str, list[str]] = {}
-        for month, version in owners.items():
-            by_load.setdefault(version, []).append(month)
-        frames = []
-        base = self.table_path(name)
-        for version, months in sorted(by_load.items()):
-            load_path = f"{base}/load={version}"
-            paths = [f"{load_path}/{MONTH_COLUMN}={m}" for m in sorted(months)
-                     if self._fs.exists(self._Path(f"{load_path}/{MONTH_COLUMN}={m}"))]
-            if paths:
-                frames.append(self.spark.read.schema(schema).option("basePath", load_path).parquet(*paths))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*schema.fieldNames())
+        for file, version in owners.items():
+            if file in wanted:
+                by_load.setdefault(version, []).append(file)
+        stored = schema if FILE_COLUMN in schema.fieldNames() else T.StructType([*schema.fields, T.StructField(FILE_COLUMN, T.StringType())])
+        out = self.spark.createDataFrame([], schema)
+        for i, (version, current) in enumerate(sorted(by_load.items())):
+            # A filter on a partition column: folders of replaced files are not read.
+            rows = self.spark.read.schema(stored).parquet(f"{self.table_path(name)}/load={version}").filter(F.col(FILE_COLUMN).isin(current)).select(*schema.fieldNames())
+            out = out.unionByName(rows) if i else rows
+        return out
+
+    # --- replaced data -------------------------------------------------------
+
+    def remove_replaced(self, name: str) -> list[str]:
+        """Remove what newer writes have replaced, as far as this store object wrote it; returns the folders.
+
+        Current files and versions always stay. Data of earlier runs stays too,
+        since other readers may rely on it.
+        """
+        base, owners, removed = self.table_path(name), self.file_owners(name), []
+        for version, files in self.loads(name).items():
+            path = f"{base}/load={version}"
+            current = {f for f in files if owners[f] == version}
+            if path in self._written and len(current) < len(files):
+                removed += [f"{path}/{FILE_COLUMN}={d}" for d in self._children(path, f"{FILE_COLUMN}=") if unquote(d) not in current] if current else [path]
+        removed += [path for v in self.versions(name)[:-1] if (path := f"{base}/v={v}") in self._written]
+        for path in removed:
+            self._fs.delete(self._Path(path), True)
+        return removed

@@ -95,13 +95,14 @@ def test_failed_write_leaves_previous_table(spark, small_dir, scratch):
     assert store.read("zones").count() == before
 
 
-def test_failed_month_load_leaves_months(spark, small_dir, scratch):
+def test_failed_load_leaves_files(spark, small_dir, scratch):
     store = TableStore(spark, scratch)
     stages.ingest_trips(store, inputs.trip_rows(spark, small_dir))
     before = stages.read_bronze(store).count()
-    bad = stages.read_bronze(store).withColumn("VendorID", F.assert_true(F.lit(False)).cast("bigint"))
+    name = "yellow_tripdata_2023-01.parquet"
+    bad = stages.read_bronze(store).withColumns({"VendorID": F.assert_true(F.lit(False)).cast("bigint"), "source_file": F.lit(name)})
     with pytest.raises(Exception):
-        store.replace_months("bronze_trips", bad, ["2023-01"])
+        store.replace_files("bronze_trips", bad, [name])
     assert stages.read_bronze(store).count() == before
 
 
@@ -214,8 +215,9 @@ def test_one_stored_partition_per_month_and_day(spark, small_dir, scratch):
     store = TableStore(spark, scratch)
     stages.ingest_trips(store, inputs.trip_rows(spark, small_dir))
     folders = set()
-    for month, version in store.month_owners("bronze_trips").items():
-        month_dir = f"{local(store.table_path('bronze_trips'))}/load={version}/source_month={month}"
+    for name, version in store.file_owners("bronze_trips").items():
+        month = name[-15:-8]
+        month_dir = f"{local(store.table_path('bronze_trips'))}/load={version}/source_file={name}/source_month={month}"
         if os.path.isdir(month_dir):
             folders |= {(month, d) for d in os.listdir(month_dir) if d.startswith("pickup_date=")}
     per_day = stages.bronze_rows_per_day_job(spark, small_dir).count()
@@ -236,20 +238,20 @@ def test_clean_stores_quarantine_beside_silver(spark, small_dir, scratch):
     assert kept == inputs.silver(spark, small_dir).count()
 
 
-def test_clean_rewrites_only_changed_months(spark, small_dir, scratch):
+def test_clean_rewrites_only_changed_files(spark, small_dir, scratch):
     store = TableStore(spark, scratch)
     rows = inputs.trip_rows(spark, small_dir)
     stages.ingest_trips(store, rows)
     stages.ingest_zones(store, inputs.zone_lines(spark, small_dir))
     stages.clean(store)
-    first = store.month_owners("clean_trips")
-    assert stages.stale_months(store) == []
+    first = store.file_owners("clean_trips")
+    assert stages.stale_files(store) == []
     assert stages.clean(store) == 0
     stages.ingest_trips(store, rows, files=["yellow_tripdata_2023-02.parquet"])
-    assert stages.stale_months(store) == ["2023-02"]
+    assert stages.stale_files(store) == ["yellow_tripdata_2023-02.parquet"]
     stages.clean(store)
-    second = store.month_owners("clean_trips")
-    assert {m for m in first if first[m] != second[m]} == {"2023-02"}
+    second = store.file_owners("clean_trips")
+    assert {f for f in first if first[f] != second[f]} == {"yellow_tripdata_2023-02.parquet"}
     assert sorted(map(tuple, stages.read_silver(store).collect()), key=repr) == \
         sorted(map(tuple, inputs.silver(spark, small_dir).collect()), key=repr)
 
@@ -260,9 +262,9 @@ def test_a_second_run_writes_nothing_and_a_changed_rule_everything(spark, scratc
     store, rows, lines = TableStore(spark, scratch), inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir)
     first = stages.run(store, rows, lines).count()
     tables = (stages.BRONZE_TABLE, stages.SILVER_TABLE, stages.QUARANTINE_TABLE)
-    before = [store.month_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)
+    before = [store.file_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)
     assert stages.run(store, rows, lines).count() == first
-    assert ([store.month_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)) == before
+    assert ([store.file_owners(t) for t in tables], store.versions(stages.ZONES_TABLE)) == before
     stages.clean(store, passengers=(1, 6))
     assert stages.read_silver(store).count() == inputs.silver(spark, small_dir, passengers=(1, 6)).count() < first
 
@@ -272,9 +274,9 @@ def test_resume_completes_bronze(spark, scratch, small_dir):
     from farelens.sources.tables import TableStore
     store, rows, log = TableStore(spark, scratch), inputs.trip_rows(spark, small_dir), inputs.load_log(spark, small_dir)
     stages.load_logged(store, rows, log)
-    seeded = store.month_owners(stages.BRONZE_TABLE)
-    todo = {r["source_month"] for r in stages.resume_ingest(store, rows, log).collect()}
-    after = store.month_owners(stages.BRONZE_TABLE)
+    seeded = store.file_owners(stages.BRONZE_TABLE)
+    todo = {r["source_file"] for r in stages.resume_ingest(store, rows, log).collect()}
+    after = store.file_owners(stages.BRONZE_TABLE)
     assert todo and all(after[m] == v for m, v in seeded.items() if m not in todo)
     full = inputs.bronze(spark, small_dir)
     assert stages.read_bronze(store).exceptAll(full).isEmpty() and stages.read_bronze(store).count() == full.count()
@@ -290,7 +292,7 @@ def test_a_monthly_file_without_a_month_is_refused(spark, scratch, small_dir):
     rows = inputs.trip_rows(spark, small_dir).withColumn("source_file", F.lit("yellow_tripdata_latest.parquet"))
     with pytest.raises(stages.NoMonthInName):
         stages.ingest_trips(store, rows)
-    assert not store.month_owners(stages.BRONZE_TABLE)
+    assert not store.file_owners(stages.BRONZE_TABLE)
 
 
 def test_labels_and_minutes_follow_the_wall_clock(spark):
