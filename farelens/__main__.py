@@ -7,14 +7,17 @@
 
 ``--files DIR`` ingests plain monthly Parquet files from a folder instead of
 tagged trip tables, and ``--zones-csv PATH`` reads the zone lookup file.
-Stages share nothing but the stored tables, so each can run alone; a failing
-stage stops the run and leaves earlier tables as they were.
+Stages share nothing but the stored tables, so each can run alone. A failing
+stage stops the run with exit status 1 and leaves earlier tables as they were;
+wrong arguments end it with status 2 before anything is read or written. At the
+end the size of every stored table is printed.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import traceback
 
 from pyspark.sql import SparkSession
 
@@ -37,23 +40,28 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"farelens-{args.stage}").getOrCreate()
     store = TableStore(spark, args.root)
-
-    if args.stage in ("ingest", "run"):
-        rows = read_trip_files(spark, args.files) if args.files else inputs.trip_rows(spark, args.data)
-        report = stages.ingest_trips(store, rows, only_new=args.stage == "run")
-        for name, n in sorted(report.rows_per_file.items()):
-            print(f"{name}: {n} rows")
-        if args.zones_csv:
-            print(f"zones: {stages.store_zones(store, read_zone_csv(spark, args.zones_csv))} rows")
-        else:
-            print(f"zones: {stages.ingest_zones(store, inputs.zone_lines(spark, args.data))} rows")
-    if args.stage in ("clean", "run"):
-        print(f"clean_trips: {stages.clean(store)} rows")
-    if args.stage in ("analyze", "run"):
-        for name in stages.analyze(store):
-            print(f"stored gold_{name}")
+    steps = {"ingest": lambda: ingest(store, args), "clean": lambda: stages.clean(store), "analyze": lambda: stages.analyze(store)}
+    for name in steps if args.stage == "run" else [args.stage]:
+        try:
+            steps[name]()
+        except Exception:
+            traceback.print_exc()
+            print(f"{name} failed; the tables stored before are unchanged", file=sys.stderr)
+            return 1
+    for row in stages.table_sizes(store).collect():
+        print(f"{row['layer']} {row['table_name']}: {row['n_rows']} rows")
     return 0
 
 
+def ingest(store: TableStore, args: argparse.Namespace) -> None:
+    """Load the trips and the zones that the arguments name; a run loads only what is new."""
+    rows = read_trip_files(store.spark, args.files) if args.files else inputs.trip_rows(store.spark, args.data)
+    stages.ingest_trips(store, rows, only_new=args.stage == "run")
+    if args.zones_csv:
+        stages.store_zones(store, read_zone_csv(store.spark, args.zones_csv))
+    else:
+        stages.ingest_zones(store, inputs.zone_lines(store.spark, args.data))
+
+
 if __name__ == "__main__":
     sys.exit(main())

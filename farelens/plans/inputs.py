@@ -9,9 +9,11 @@ log as ``load_log``. Every job in :mod:`farelens.plans` starts from here.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.operators.cleaning import clean_trips
 from farelens.sources.deliveries import bronze_trips, read_tagged_tables
@@ -27,9 +29,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered trip rows of every layout, typed, with their tags."""
-    return read_tagged_tables(spark, [table_path(data_dir, t) for t in TRIP_TABLES])
+def trip_rows(spark: SparkSession, data_dir: str, more: Mapping[str, T.DataType] | None = None) -> DataFrame:
+    """All delivered trip rows of every layout, typed, with their tags; ``more`` names further columns to read."""
+    return read_tagged_tables(spark, [table_path(data_dir, t) for t in TRIP_TABLES], more)
 
 
 def trip_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -12,9 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelens.operators.cleaning import rejected_trips
-from farelens.plans import advice, diagnostics, inputs, reports
+from farelens.operators.cleaning import clean_trips, rejected_trips
+from farelens.plans import advice, diagnostics, driving, inputs, prediction, reports
+from farelens.sources.deliveries import latest_delivery_rows, with_bronze_columns
+from farelens.sources.schemas import RATE_CODE, SURCHARGES
 
 # Default pickup-date range of the date-scoped jobs: the first quarter of 2023.
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -196,8 +199,57 @@ def headline_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.headline_advice(_silver(spark, data_dir))
 
 
+# --- where to wait, when to start, which trips to take ------------------------
+
+def start_zone_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.start_zone_value(_silver(spark, data_dir))
+
+
+def steady_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.steady_pickup_zones(_silver(spark, data_dir), inputs.bronze(spark, data_dir))
+
+
+def airport_trip_earnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = latest_delivery_rows(inputs.trip_rows(spark, data_dir, RATE_CODE))
+    silver = clean_trips(with_bronze_columns(rows, keep=tuple(RATE_CODE)), inputs.zones(spark, data_dir), keep=tuple(RATE_CODE))
+    return driving.airport_trip_earnings(silver)
+
+
+def card_premium_causes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.card_premium_causes(_silver(spark, data_dir))
+
+
+def zone_supply_and_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.zone_supply_and_demand(_silver(spark, data_dir))
+
+
+def best_shift_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.best_shift_start(_silver(spark, data_dir))
+
+
+def idle_time_by_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.idle_time_by_distance(_silver(spark, data_dir))
+
+
+def reposition_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driving.reposition_gain(_silver(spark, data_dir))
+
+
+def predict_trip_earnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted earnings of the newest month's trips, learned from all trips before it."""
+    newest = inputs.bronze(spark, data_dir).agg(F.max("source_month")).first()[0]
+    silver, month = _silver(spark, data_dir), F.lit(f"{newest}-01").cast("date")
+    return prediction.predict_trip_earnings(silver.filter(F.col("pickup_date") < month),
+                                            silver.filter((F.col("pickup_date") >= month) & (F.col("pickup_date") < F.add_months(month, 1))))
+
+
 # --- diagnostics ------------------------------------------------------------
 
+def fare_component_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = latest_delivery_rows(inputs.trip_rows(spark, data_dir, SURCHARGES))
+    return diagnostics.fare_component_check(with_bronze_columns(rows, keep=tuple(SURCHARGES)))
+
+
 def quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.quality_profile(inputs.bronze(spark, data_dir), inputs.zones(spark, data_dir))
 

@@ -559,8 +559,129 @@ SELECT c.source_file, w.column_name, l.found_type,
 FROM current_files c CROSS JOIN wanted w
 LEFT JOIN layout l ON l.layout = c.layout AND l.col = lower(w.column_name)"""
 
+_PAID = f"""
+SELECT * FROM plausible WHERE total_earnings IS NOT NULL AND NOT {_nan('total_earnings')}"""
+
+START_ZONE_VALUE = LAYERS.replace("WITH ", "WITH RECURSIVE ", 1) + f""", paid AS ({_PAID} AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL),
+routes AS (SELECT pickup_zone AS a, dropoff_zone AS b, count(*) AS n FROM paid GROUP BY 1, 2),
+own AS (SELECT pickup_zone AS a, count(*) AS trips, avg(total_earnings) AS e, avg(trip_duration_minutes) AS m FROM paid GROUP BY 1),
+-- The chance of being in a zone before each trip, for every start.
+chance AS (
+    SELECT a AS start, a AS zone, 1 AS trip, 1.0::DOUBLE AS p FROM own
+    UNION ALL
+    SELECT start, b, trip + 1, sum(p * n / trips) FROM (
+        SELECT c.start, r.b, c.trip, c.p, r.n, o.trips FROM chance c JOIN routes r ON c.zone = r.a JOIN own o ON o.a = r.a JOIN own q ON q.a = r.b WHERE c.trip < 10)
+    GROUP BY 1, 2, 3
+)
+SELECT start AS pickup_zone, any_value(s.trips) AS trips, sum(p * own.e) AS expected_earnings, sum(p * own.m) AS expected_minutes,
+       60 * sum(p * own.e) / sum(p * own.m) AS expected_hourly_rate
+FROM chance JOIN own ON zone = own.a JOIN own s ON s.a = start GROUP BY 1"""
+
+STEADY_PICKUP_ZONES = LAYERS + """, service AS (
+    SELECT * FROM silver WHERE strftime(pickup_date, '%Y-%m') IN (SELECT source_month FROM bronze)
+), days AS (SELECT DISTINCT pickup_date FROM service),
+zones_seen AS (SELECT DISTINCT pickup_zone, pickup_borough FROM service WHERE pickup_zone IS NOT NULL),
+grid AS (
+    SELECT z.pickup_zone, z.pickup_borough, d.pickup_date, count(s.pickup_date) AS n
+    FROM zones_seen z CROSS JOIN days d LEFT JOIN service s
+      ON s.pickup_zone = z.pickup_zone AND s.pickup_borough IS NOT DISTINCT FROM z.pickup_borough AND s.pickup_date = d.pickup_date
+    GROUP BY 1, 2, 3
+)
+SELECT pickup_zone, pickup_borough, CAST(sum(n) AS BIGINT) AS trips, avg(n) AS trips_per_day, count_if(n = 0) AS idle_days, stddev_pop(n) / avg(n) AS variation
+FROM grid GROUP BY 1, 2"""
+
+_RAW = """
+WITH rows_read AS (
+    SELECT * FROM (SELECT * FROM trip_records UNION ALL BY NAME SELECT * FROM legacy_trips)
+    WHERE source_file GLOB 'yellow_tripdata_*.parquet'
+), latest AS (
+    SELECT *, regexp_extract(source_file, '\\d{4}-\\d{2}') AS source_month FROM rows_read
+    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY source_file)
+)"""
+
+_PARTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+
+FARE_COMPONENT_CHECK = _RAW + f""", gaps AS (
+    SELECT source_month, CASE WHEN {' OR '.join(f"{c} IS NULL OR {_nan(c)}" for c in ('total_amount', *_PARTS))} THEN NULL
+           ELSE {_r('(total_amount - (' + ' + '.join(_PARTS) + '))')} END AS gap FROM latest
+)
+SELECT source_month, count(*) AS n_rows, count_if(gap IS NULL) AS unclear, count_if(gap = 0) AS agree, count_if(gap <> 0) AS differ,
+       {_r('coalesce(sum(gap), 0)')} AS gap_sum, CASE WHEN count(gap) > 0 THEN 100.0 * count_if(gap <> 0) / count(gap) END AS differ_pct
+FROM gaps GROUP BY 1"""
+
+_MINUTES = "trunc((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0)"
+
+AIRPORT_TRIP_EARNINGS = LAYERS + f""", coded AS (
+    SELECT z.Zone AS pickup_zone, z.Borough AS pickup_borough, t.RatecodeID AS code, t.total_amount AS e, {_MINUTES} AS m
+    FROM (SELECT * FROM trip_records UNION ALL BY NAME SELECT * FROM legacy_trips) t
+    JOIN latest_delivery l ON t.source_file = l.source_file AND t.delivered_at = l.delivered_at
+    JOIN zones z ON z.LocationID = t.PULocationID LEFT JOIN zones d ON d.LocationID = t.DOLocationID
+    WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND {_positive('trip_distance')} AND {_positive('fare_amount')}
+      AND {_MINUTES} BETWEEN 1 AND 120 AND t.RatecodeID IN (1, 2) AND z.Zone IS NOT NULL
+)
+SELECT pickup_zone, pickup_borough, count_if(code = 2) AS flat_trips, count_if(code = 1) AS standard_trips,
+       {_r('(avg(e) FILTER (code = 2) / (avg(m) FILTER (code = 2) / 60))')} AS flat_hourly_rate,
+       {_r('(avg(e) FILTER (code = 1) / (avg(m) FILTER (code = 1) / 60))')} AS standard_hourly_rate
+FROM coded GROUP BY 1, 2"""
+
+def _gap(column: str) -> str:
+    return f"avg({column}) FILTER (payment_type = 1) - avg({column}) FILTER (payment_type = 2)"
+
+
+CARD_PREMIUM_CAUSES = LAYERS + f"""
+SELECT distance_range, count_if(payment_type = 1) AS card_trips, count_if(payment_type = 2) AS cash_trips, {_gap('total_earnings')} AS earnings_gap,
+       {_gap('fare_amount')} AS fare_gap, {_gap('tip_amount')} AS tip_gap
+FROM (SELECT unnest(['all', {_BAND}]) AS distance_range, * FROM silver WHERE payment_type IN (1, 2)) GROUP BY 1"""
+
+ZONE_SUPPLY_AND_DEMAND = LAYERS + """
+SELECT zone, borough, hour, count_if(up) AS pickups, count_if(NOT up) AS dropoffs, count_if(up) - count_if(NOT up) AS shortage
+FROM (SELECT pickup_zone AS zone, pickup_borough AS borough, pickup_hour AS hour, true AS up FROM silver
+      UNION ALL SELECT dropoff_zone, dropoff_borough, hour(dropoff_datetime), false FROM silver)
+WHERE zone IS NOT NULL GROUP BY 1, 2, 3"""
+
+BEST_SHIFT_START = LAYERS + f""", rates AS (
+    SELECT dayofweek(pickup_date) * 24 + pickup_hour AS h, 60 * avg(total_earnings) / avg(trip_duration_minutes) AS rate FROM ({_PAID}) GROUP BY 1
+), shifts AS (
+    SELECT s, CASE WHEN count(rate) = 8 THEN {_r('sum(rate)')} END AS shift_earnings
+    FROM range(168) t(s) CROSS JOIN range(8) u(k) LEFT JOIN rates ON h = (s + k) % 168 GROUP BY 1
+)
+SELECT s // 24 + 1 AS day_num, s % 24 AS start_hour, shift_earnings,
+       row_number() OVER (PARTITION BY s // 24 ORDER BY shift_earnings DESC NULLS LAST, s) AS place FROM shifts"""
+
+_WAITS = LAYERS + f""", paid AS ({_PAID} AND dropoff_zone IS NOT NULL),
+pickups AS (SELECT DISTINCT pickup_zone AS zone, pickup_datetime AS at FROM silver WHERE pickup_zone IS NOT NULL),
+waits AS (
+    SELECT p.*, least(coalesce(epoch_us(n.at) - epoch_us(p.dropoff_datetime), 7200000000), 7200000000) AS wait
+    FROM paid p ASOF LEFT JOIN pickups n ON p.dropoff_zone = n.zone AND p.dropoff_datetime <= n.at
+)"""
+
+IDLE_TIME_BY_DISTANCE = _WAITS + f"""
+SELECT {_BAND} AS distance_range, count(*) AS trips, avg(wait) / 60000000 AS avg_wait_minutes, 60 * avg(total_earnings) / avg(trip_duration_minutes) AS hourly_rate,
+       60 * avg(total_earnings) / (avg(trip_duration_minutes) + avg(wait) / 60000000) AS hourly_rate_with_wait
+FROM waits GROUP BY 1"""
+
+REPOSITION_GAIN = _WAITS + """, both_ends AS (SELECT * FROM waits WHERE pickup_zone IS NOT NULL),
+zone_values AS (
+    SELECT * FROM (SELECT pickup_zone AS z, avg(total_earnings) AS e, avg(trip_duration_minutes) AS m FROM both_ends GROUP BY 1)
+    JOIN (SELECT dropoff_zone AS z, avg(wait) / 60000000 AS w FROM both_ends GROUP BY 1) USING (z)
+), drives AS (
+    SELECT pickup_zone AS f, dropoff_zone AS t, count(*) AS n, avg(trip_duration_minutes) AS d FROM both_ends WHERE pickup_zone <> dropoff_zone GROUP BY 1, 2
+)
+SELECT f AS from_zone, t AS to_zone, n AS drives, d AS drive_minutes, 60 * a.e / (a.w + a.m) AS stay_rate, 60 * b.e / (d + b.w + b.m) AS move_rate,
+       60 * b.e / (d + b.w + b.m) - 60 * a.e / (a.w + a.m) AS gain
+FROM drives JOIN zone_values a ON a.z = f JOIN zone_values b ON b.z = t"""
+
 # Every reference query, by job name.
 ALL = {
+    "start_zone_value": START_ZONE_VALUE,
+    "steady_pickup_zones": STEADY_PICKUP_ZONES,
+    "fare_component_check": FARE_COMPONENT_CHECK,
+    "airport_trip_earnings": AIRPORT_TRIP_EARNINGS,
+    "card_premium_causes": CARD_PREMIUM_CAUSES,
+    "zone_supply_and_demand": ZONE_SUPPLY_AND_DEMAND,
+    "best_shift_start": BEST_SHIFT_START,
+    "idle_time_by_distance": IDLE_TIME_BY_DISTANCE,
+    "reposition_gain": REPOSITION_GAIN,
     "ingest_monthly_trips": INGEST_MONTHLY_TRIPS,
     "ingest_zone_lookup": INGEST_ZONE_LOOKUP,
     "clean_trips": CLEAN_TRIPS,

@@ -245,6 +245,17 @@ def register_layers(store: TableStore) -> list[str]:
     return names
 
 
+def table_sizes(store: TableStore) -> DataFrame:
+    """``layer, table_name, n_rows`` of every stored table; an empty report has its row too."""
+    sizes = None
+    for name in register_layers(store):
+        layer = "gold" if name.startswith("gold_") else "silver" if name == "clean_trips" else "bronze"
+        rows = store.spark.table(name).agg(F.count("*").alias("n_rows"))
+        row = rows.select(F.lit(layer).alias("layer"), F.lit(name.removeprefix("gold_")).alias("table_name"), "n_rows")
+        sizes = row if sizes is None else sizes.union(row)
+    return sizes if sizes is not None else store.spark.createDataFrame([], "layer string, table_name string, n_rows bigint")
+
+
 def query(store: TableStore, text: str) -> DataFrame:
     """Run SQL over the stored layers (see :func:`register_layers`)."""
     register_layers(store)

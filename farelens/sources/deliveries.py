@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.functions.columns import MONTHLY_FILE_GLOB, glob_to_regex, is_monthly_file, month_of_file
 from farelens.operators.broadcast import collect_bounded
@@ -57,11 +59,11 @@ def layout_status(found_type: str | None, bronze_type: str) -> str:
     return "invalid"
 
 
-def check_layout(schema) -> None:
+def check_layout(schema, types: Mapping[str, T.DataType] = TRIP_INPUT_TYPES) -> None:
     """Raise :class:`LayoutError` when a trip column is missing or invalid."""
     found = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
     bad = []
-    for name, dtype in TRIP_INPUT_TYPES.items():
+    for name, dtype in types.items():
         status = layout_status(found.get(name.lower()), dtype.simpleString())
         if status in ("missing", "invalid"):
             bad.append(f"{name} ({status}: {found.get(name.lower())})")
@@ -69,35 +71,36 @@ def check_layout(schema) -> None:
         raise LayoutError("file layout cannot be loaded: " + ", ".join(bad))
 
 
-def cast_to_trip_layout(df: DataFrame) -> DataFrame:
+def cast_to_trip_layout(df: DataFrame, more: Mapping[str, T.DataType] | None = None) -> DataFrame:
     """Select the delivery tags and trip columns, cast to the bronze types.
 
     Columns are found without regard to case, so older layouts (``int`` ids,
     ``bigint`` passenger counts, differently cased fee columns) all land on one
     schema. The layout is checked first (see :func:`check_layout`), so a load
-    stops before writing anything. Other columns are dropped here, before any
-    shuffle.
+    stops before writing anything. ``more`` names further columns to read with
+    their types; all others are dropped here, before any shuffle.
     """
-    check_layout(df.schema)
+    types = {**TRIP_INPUT_TYPES, **(more or {})}
+    check_layout(df.schema, types)
     cols = [F.col(c).cast("string" if c == "source_file" else "timestamp_ntz").alias(c)
             for c in DELIVERY_COLUMNS]
-    for name, dtype in TRIP_INPUT_TYPES.items():
+    for name, dtype in types.items():
         cols.append(F.col(_resolve(df, name)).cast(dtype).alias(name))
     return df.select(*cols)
 
 
-def tagged_rows(*tables: DataFrame) -> DataFrame:
+def tagged_rows(*tables: DataFrame, more: Mapping[str, T.DataType] | None = None) -> DataFrame:
     """Union tagged trip tables of any layout into one typed frame."""
-    casted = [cast_to_trip_layout(t) for t in tables]
+    casted = [cast_to_trip_layout(t, more) for t in tables]
     out = casted[0]
     for t in casted[1:]:
         out = out.unionByName(t)
     return out
 
 
-def read_tagged_tables(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read tagged trip tables, one Parquet path per file layout."""
-    return tagged_rows(*[spark.read.parquet(p) for p in paths])
+def read_tagged_tables(spark: SparkSession, paths: list[str], more: Mapping[str, T.DataType] | None = None) -> DataFrame:
+    """Read tagged trip tables, one Parquet path per file layout; ``more`` as in :func:`cast_to_trip_layout`."""
+    return tagged_rows(*[spark.read.parquet(p) for p in paths], more=more)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -20,6 +20,11 @@ TRIP_INPUT_TYPES: dict[str, T.DataType] = {
     "total_amount": T.DoubleType(),
 }
 
+# Further columns of the trip files, read only by the jobs that need them.
+RATE_CODE: dict[str, T.DataType] = {"RatecodeID": T.DoubleType()}
+SURCHARGES: dict[str, T.DataType] = {name: T.DoubleType() for name in (
+    "extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")}
+
 # Columns of a delivery's identity: which file, and when that copy arrived.
 DELIVERY_COLUMNS = ("source_file", "delivered_at")
 

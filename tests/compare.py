@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(float(f"{v:.12g}"), 6)  # sums in another order may end on either side of a half
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
