@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import (
@@ -36,7 +36,7 @@ from farelens.functions.columns import (
     weekday_name,
     weekday_number,
 )
-from farelens.operators.grouping import top_k, top_k_per_group, with_share
+from farelens.operators.grouping import ranking_order, top_k, top_k_per_group, with_share
 
 PLAUSIBLE_MINUTES = (1, 120)
 
@@ -84,11 +84,11 @@ def _rate(suffix: str) -> Column:
 
 # --- finishing: from grouped measures to report rows -----------------------
 
-def _zone_report(g: DataFrame, limit: int, s: str = "") -> DataFrame:
+def _zone_report(g: DataFrame, limit: int, s: str = "", more: Sequence[str] = ()) -> DataFrame:
     rows = g.filter(F.col("pickup_zone").isNotNull()).select(
         "pickup_zone", "pickup_borough", _m("n", s).alias("trips"),
         _r(_m("sum_e", s)).alias("total_revenue"), _r(_m("avg_e", s)).alias("avg_earnings"),
-        _r(_m("avg_d", s)).alias("avg_distance"), _r(_m("avg_t", s)).alias("avg_tip"))
+        _r(_m("avg_d", s)).alias("avg_distance"), _r(_m("avg_t", s)).alias("avg_tip"), *more)
     return top_k(rows, "total_revenue", ["pickup_zone", "pickup_borough"], limit)
 
 
@@ -326,21 +326,20 @@ def payment_method_share(trips: DataFrame) -> DataFrame:
     return _labelled(with_share(rows, "trips"), PAYMENT_LABELS, PAYMENT_OTHER)
 
 
-def zone_scorecard(trips: DataFrame, limit: int = 20) -> DataFrame:
+def zone_scorecard(trips: DataFrame, limit: int = 20, minutes: tuple[int, int] = PLAUSIBLE_MINUTES,
+                   min_trips: int = 1000, rate_limit: int = 15) -> DataFrame:
     """The top revenue zones with their hourly rate where the hourly ranking has one.
 
-    Both sides are already-limited report rows (20 and 15), so the join is
-    between two tiny tables. Null boroughs match each other.
+    Both measures come from one grouping of the trips; the hourly ranking then
+    runs over the zones.
     """
-    top = earnings_by_zone(trips, limit)
-    rates = hourly_rate_by_zone(trips).select(
-        F.col("pickup_zone").alias("_z"), F.col("pickup_borough").alias("_b"), "effective_hourly_rate")
-    cond = (F.col("pickup_zone") == F.col("_z")) & F.col("pickup_borough").eqNullSafe(F.col("_b"))
-    return (top.join(F.broadcast(rates), cond, "left")
-               .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("pickup_zone"),
-                        F.asc_nulls_last("pickup_borough"))
-               .select("pickup_zone", "pickup_borough", "trips", "total_revenue", "avg_earnings",
-                       "avg_distance", "avg_tip", "effective_hourly_rate"))
+    keys = ["pickup_zone", "pickup_borough"]
+    zones = (trips.filter(F.col("pickup_zone").isNotNull()).groupBy(*keys)
+             .agg(*_measures(), *_measures(_plausible(minutes), "_p")))
+    rate = F.when(F.col("n_p") >= max(min_trips, 1), _r(_rate("_p")))
+    place = F.row_number().over(Window.orderBy(F.col("_rate").isNull(), *ranking_order("_rate", keys)))
+    ranked = zones.withColumn("_rate", rate).withColumn("effective_hourly_rate", F.when(place <= rate_limit, F.col("_rate")))
+    return _zone_report(ranked, limit, more=("effective_hourly_rate",))
 
 
 def daily_earnings(trips: DataFrame) -> DataFrame:

@@ -373,19 +373,24 @@ def _cleaned_store(spark: SparkSession, data_dir: str, name: str) -> TableStore:
     return store
 
 
-def stored_trips_between_dates_job(spark: SparkSession, data_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
-    """Stored silver trips of the days from ``start`` to ``end``; only their partitions are read."""
-    return reports.between_dates(read_silver(_cleaned_store(spark, data_dir, "dates")), start, end)
+def silver_between(store: TableStore, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Stored silver trips picked up from ``start`` to ``end``; only the partitions of these days are read."""
+    return reports.between_dates(read_silver(store), start, end)
 
 
-def stored_hourly_rate_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rate by pickup zone over a range of days of stored silver."""
-    return reports.hourly_rate_by_zone(stored_trips_between_dates_job(spark, data_dir))
+def trips_between_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of a range of days."""
+    return silver_between(_cleaned_store(spark, data_dir, "dates"))
 
 
-def stored_underserved_routes_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-paid routes with few trips over a range of days of stored silver."""
-    return reports.underserved_routes(stored_trips_between_dates_job(spark, data_dir))
+def hourly_rate_by_zone_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rate by pickup zone over a range of days."""
+    return reports.hourly_rate_by_zone(silver_between(_cleaned_store(spark, data_dir, "dates")))
+
+
+def underserved_routes_for_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-paid routes with few trips over a range of days."""
+    return reports.underserved_routes(silver_between(_cleaned_store(spark, data_dir, "dates")))
 
 
 #: How service zones compare: pickups in bronze and silver, and mean earnings.

@@ -146,6 +146,43 @@ def test_best_and_worst_hour(silver):
     ]
 
 
+def test_hourly_rate_by_route_and_to_borough(silver):
+    # Trips of 0, -1 and 121 minutes are left out; two of 30 and 10 minutes earn 50 and 10.
+    assert rows(reports.hourly_rate_by_route(silver, min_trips=1)) == [
+        ("Alpha", "Beta", 2, 30.0, 20.0, 90.0), ("Gamma", "Alpha", 1, 100.0, 120.0, 50.0)]
+    assert rows(reports.hourly_rate_zone_to_borough(silver, min_trips=1)) == [
+        ("Alpha", "North", 2, 30.0, 20.0, 90.0), ("Gamma", "North", 1, 100.0, 120.0, 50.0)]
+
+
+def test_shares_of_all_trips(silver):
+    bands = reports.distance_band_share(silver).select("distance_range", "trips", "pct_of_total")
+    assert rows(bands) == [("0-1 miles", 2, 33.3), ("1-2 miles", 1, 16.7), ("2-5 miles", 1, 16.7),
+                           ("5-10 miles", 1, 16.7), ("10+ miles", 1, 16.7)]
+    twice = silver.union(silver.filter("payment_type = 1"))
+    # Equal revenue is ordered by payment code, a missing code last.
+    assert rows(reports.payment_method_share(twice).select("payment_method", "total_revenue", "pct_of_total")) == [
+        ("Credit Card", 100.0, 28.6), ("Unknown", 100.0, 14.3), ("No Charge", 22.0, 14.3), ("Cash", 10.0, 14.3),
+        ("Dispute", 6.0, 14.3), ("Unknown", 4.0, 14.3)]
+
+
+def test_payment_three_way(silver):
+    assert rows(reports.payment_three_way(silver).select("payment_method", "total_revenue")) == [
+        ("Other", 100.0), ("Credit Card", 50.0), ("Other", 22.0), ("Cash", 10.0), ("Other", 6.0), ("Other", 4.0)]
+
+
+def test_rare_routes_by_month(silver):
+    # Alpha to Beta earns 30 on average, which is not more than 30.
+    assert rows(reports.rare_routes_by_month(silver)) == [("2023-01", "Gamma", "Alpha", 1, 100.0, 10.0, 10.0, 50.0)]
+
+
+def test_zone_scorecard(silver):
+    gamma, alpha = ("Gamma", "South", 2, 104.0, 52.0, 5.51, 5.0), ("Alpha", "North", 2, 60.0, 30.0, 6.0, 4.0)
+    beta = ("Beta", "North", 1, 22.0, 22.0, 5.0, 0.0)
+    assert rows(reports.zone_scorecard(silver, min_trips=1)) == [(*gamma, 50.0), (*alpha, 90.0), (*beta, None)]
+    assert rows(reports.zone_scorecard(silver, min_trips=1, rate_limit=1)) == [(*gamma, None), (*alpha, 90.0), (*beta, None)]
+    assert rows(reports.zone_scorecard(silver)) == [(*gamma, None), (*alpha, None), (*beta, None)]
+
+
 def _trips(spark, specs):
     """Silver rows from (pickup_zone, dropoff_zone, minutes, earnings) specs."""
     base = dt.datetime(2023, 1, 2, 9, 0)
@@ -154,6 +191,17 @@ def _trips(spark, specs):
     return spark.createDataFrame(data, SILVER_SCHEMA)
 
 
+def test_chain_of_trips_by_hand(spark):
+    from farelens.plans.driving import start_zone_value
+    # From A, half of the trips end in B and half in C; from B all return to A; C has no pickups.
+    trips = _trips(spark, [("A", "B", 10, 10.0), ("A", "C", 30, 30.0), ("B", "A", 20, 60.0)])
+    one = {r[0]: r[1:] for r in rows(start_zone_value(trips, trips=1))}
+    assert one == {"A": (2, 20.0, 20.0, 60.0), "B": (1, 60.0, 20.0, 180.0)}
+    three = {r[0]: r[1:] for r in rows(start_zone_value(trips, trips=3))}
+    # A: 20 + 60 / 2 + 20 / 2 = 60 in 20 + 20 / 2 + 20 / 2 = 40 minutes; B: 60 + 20 + 60 / 2 = 110 in 20 + 20 + 20 / 2 = 50.
+    assert three == {"A": (2, 60.0, 40.0, 90.0), "B": (1, 110.0, 50.0, 132.0)}
+
+
 def test_trip_floor_counts_after_duration_filter(spark):
     specs = [("Z999", "A", 10, 20.0)] * 999 + [("Z1000", "A", 10, 20.0)] * 1000 + [("Z999", "A", 0, 20.0)] * 5
     got = rows(reports.hourly_rate_by_zone(_trips(spark, specs)).select("pickup_zone", "trips"))

@@ -11,7 +11,8 @@ import datetime as dt
 
 import pytest
 
-from farelens.plans import advice, diagnostics, inputs, jobs, reports
+from farelens.plans import advice, diagnostics, inputs, jobs, reports, stages
+from farelens.sources.tables import TableStore
 
 
 def plan_of(df) -> str:
@@ -25,7 +26,7 @@ def test_clean_trips_joins_zones_by_broadcast(spark, small_dir):
 
 
 def test_date_range_is_pushed_to_the_scan(spark, small_dir):
-    df = jobs.trips_between_dates_job(spark, small_dir, dt.date(2023, 2, 1), dt.date(2023, 2, 28))
+    df = inputs.silver(spark, small_dir, pickup_between=(dt.date(2023, 2, 1), dt.date(2023, 2, 28)))
     plan = plan_of(df)
     assert "PushedFilters" in plan and "tpep_pickup_datetime" in plan
 
@@ -60,7 +61,7 @@ def test_kept_plus_dropped_is_bronze(spark, odd_dir):
     profile = {r["issue"]: r["n_rows"] for r in
                diagnostics.quality_profile(bronze, inputs.zones(spark, odd_dir)).collect()}
     assert profile["kept"] + profile["dropped"] == bronze.count()
-    rejected = jobs.rejected_trips_job(spark, odd_dir).count()
+    rejected = stages.rejected_trips_job(spark, odd_dir).count()
     assert rejected == profile["dropped"]
 
 
@@ -121,14 +122,16 @@ def test_repartitioning_changes_no_report(spark, odd_dir):
         assert normalize(fn(silver).collect()) == normalize(fn(spread).collect()), name
 
 
-def test_consecutive_date_ranges_unite_to_the_span(spark, small_dir):
+def test_consecutive_date_ranges_unite_to_the_span(spark, small_dir, scratch):
     from compare import normalize
     d = dt.date
-    whole = jobs.trips_between_dates_job(spark, small_dir, d(2023, 1, 1), d(2023, 2, 28))
-    parts = (jobs.trips_between_dates_job(spark, small_dir, d(2023, 1, 1), d(2023, 1, 31))
-             .unionByName(jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 2, 28))))
+    store = TableStore(spark, scratch)
+    stages.run(store, inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir))
+    whole = stages.silver_between(store, d(2023, 1, 1), d(2023, 2, 28))
+    parts = (stages.silver_between(store, d(2023, 1, 1), d(2023, 1, 31))
+             .unionByName(stages.silver_between(store, d(2023, 2, 1), d(2023, 2, 28))))
     assert normalize(whole.collect()) == normalize(parts.collect())
-    assert jobs.trips_between_dates_job(spark, small_dir, d(2023, 2, 1), d(2023, 1, 1)).count() == 0
+    assert stages.silver_between(store, d(2023, 2, 1), d(2023, 1, 1)).count() == 0
 
 
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])

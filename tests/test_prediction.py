@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
-from farelens.plans import jobs, prediction
+from farelens.plans import inputs, jobs, prediction
 
 TRIP = "pickup_datetime timestamp_ntz, pickup_zone string, dropoff_zone string, trip_distance double, total_earnings double"
 
@@ -27,7 +27,7 @@ def test_similar_trips_decide(spark, monkeypatch):
 
 def test_error_is_under_half_of_a_constant(spark, small_dir):
     rows = jobs.predict_trip_earnings_job(spark, small_dir).collect()
-    silver = jobs.clean_trips_job(spark, small_dir).select("pickup_date", "total_earnings")
+    silver = inputs.silver(spark, small_dir).select("pickup_date", "total_earnings")
     learned = [r[1] for r in silver.collect() if r[0] < dt.date(2023, 6, 1) and r[1] is not None and r[1] == r[1]]
     known = [r for r in rows if r["total_earnings"] is not None]
     constant = statistics.median(learned)

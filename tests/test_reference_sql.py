@@ -12,21 +12,9 @@ import pytest
 from compare import diff, duck_rows
 from farelens.plans import jobs, reference_sql, stages
 
-# Jobs that store their layers; every other name maps to ``jobs.<name>_job``.
-STORING = {
-    "ingest_monthly_trips": stages.ingest_monthly_trips_job,
-    "ingest_zone_lookup": stages.ingest_zone_lookup_job,
-    "clean_trips": stages.clean_trips_job,
-    "run_earnings_stages": stages.run_earnings_stages_job,
-    "replace_months": stages.replace_months_job,
-    "resume_ingest_after_stop": stages.resume_ingest_after_stop_job,
-    "rejected_trips": stages.rejected_trips_job,
-    "bronze_rows_per_day": stages.bronze_rows_per_day_job,
-}
-
-
+# Jobs that store their layers are in ``stages``, all others in ``jobs``.
 def job_for(name):
-    return STORING.get(name) or getattr(jobs, f"{name}_job")
+    return getattr(stages, f"{name}_job", None) or getattr(jobs, f"{name}_job")
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.ALL))

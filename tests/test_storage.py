@@ -141,11 +141,15 @@ def test_month_replacement_equals_rebuild(spark, odd_dir, scratch):
 def test_stored_silver_prunes_pickup_days(spark, small_dir, scratch):
     store = TableStore(spark, scratch)
     stages.run(store, inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir))
-    q = reports.between_dates(stages.read_silver(store), "2023-02-01", "2023-02-03")
-    plan = q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "pickup_date" in plan
-    days = {r["pickup_date"] for r in q.select("pickup_date").distinct().collect()}
-    assert days <= {dt.date(2023, 2, d) for d in (1, 2, 3)}
+    trips = stages.silver_between(store, dt.date(2023, 2, 1), dt.date(2023, 2, 3))
+    for q in (trips, reports.hourly_rate_by_zone(trips), reports.underserved_routes(trips)):
+        plan = q._jdf.queryExecution().executedPlan().toString()
+        filters = [line for line in plan.split("PartitionFilters: [")[1:]]
+        assert filters and all("pickup_date" in f.split("]")[0] for f in filters)
+    days = [r["pickup_date"] for r in trips.collect()]
+    assert set(days) == {dt.date(2023, 2, d) for d in (1, 2, 3)}
+    whole = inputs.silver(spark, small_dir).filter("pickup_date BETWEEN '2023-02-01' AND '2023-02-03'")
+    assert len(days) == whole.count()
 
 
 def test_zone_lines_parse_like_csv(spark, odd_dir):
