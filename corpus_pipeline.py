@@ -6,7 +6,7 @@ the result of every stage to the cluster's shared folder before the next reads i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.decontamination import benchmark_leaks
@@ -20,38 +20,54 @@ from farelens.llm.toxicity import THRESHOLD, toxicity_scores
 SHINGLE_WORDS = 5
 
 
+def _apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but the ``used`` ones renamed, and how to select the original columns again.
+
+    A stage can so add columns of any name without touching the user's own.
+    """
+    names = [c if c in used else f"own {i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(f"`{n}`").alias(c) for n, c in zip(names, docs.columns, strict=True)]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
+    docs, original = _apart(docs, "doc_id", "text")
     scored = toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("score") < THRESHOLD).select(docs.columns)
+    return scored.where(F.col("score") < THRESHOLD).select(original)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates.
 
-    Of rows that repeat the kept ``doc_id``, one remains. Rows without a ``doc_id`` all stay.
+    Rows that share a ``doc_id`` but not their text are documents of their own; of
+    rows that repeat both, one remains. Rows without a ``doc_id`` all stay.
     """
-    dropped = stored(near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS).where("NOT kept").select("doc_id").distinct(), "dropped")
+    docs, original = _apart(docs, "doc_id", "text")
     repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = docs.join(repeated, "doc_id", "left_anti")
-    first = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(first).join(dropped, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti").withColumn("key", F.col("doc_id").cast("long"))
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = once.unionByName(again)
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words=SHINGLE_WORDS)
+    dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias("key")).distinct(), "dropped")
+    return keyed.join(dropped, "key", "left_anti").select(original)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no question of the benchmark."""
+    docs, original = _apart(docs, "doc_id", "text")
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaked = stored(leaks.select("text_key").distinct(), "leaked")
-    return docs.withColumn("text_key", F.xxhash64("text")).join(leaked, "text_key", "left_anti").select(docs.columns)
+    return docs.withColumn("text_key", F.xxhash64("text")).join(leaked, "text_key", "left_anti").select(original)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the text."""
+    docs, original = _apart(docs, "text", "n_chars")
     kept = [c for c in docs.columns if c != "text"]
     clean = personal_data(docs, *kept).withColumnRenamed("redacted", "text")
     if "n_chars" in kept:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    return clean.select(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Toxicity classifier that does not react to which group a text names.
 
 A logistic model over words and word beginnings is fitted to labelled texts.
-Each text that names a group is also taken with another group in its place, and
-the fit is penalised for any change of the score, so that neutral mentions are
-not held against a text.
+Each text that names a group is also taken with another group, an unseen one or a
+neutral word in its place, and the fit is penalised for any change of the score,
+so that neutral mentions are not held against a text.
 """
 
 from __future__ import annotations
@@ -31,13 +31,17 @@ _STEM = 4
 _LETTER = byte_set(bytes(x for x in range(256) if x > 127 or chr(x).isalnum()))
 
 
+def _stems(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the beginnings of words, apart from those of whole words."""
+    return mix(hash_spans(data, starts, starts + _STEM) + np.uint64(1))
+
+
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and word beginnings, and the text that each is in."""
     words = split_words(column, _LETTER[text_bytes(column)[0]])
     text = np.repeat(np.arange(len(column)), np.diff(words.first))
     long = np.flatnonzero(words.ends - words.starts > _STEM)
-    stems = mix(hash_spans(words.data, words.starts[long], words.starts[long] + _STEM) + np.uint64(1))
-    return np.concatenate((words.hashes, stems)), np.concatenate((text, text[long]))
+    return np.concatenate((words.hashes, _stems(words.data, words.starts[long]))), np.concatenate((text, text[long]))
 
 
 def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,14 +52,15 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([np.unique(x) for x in parts], pa.list_(pa.int64()))], names=["toxic", "features"])
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 4.0, swap_penalty: float = 1.0,
+def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 4.0, swap_penalty: float = 10.0,
         steps: int = 1000, shrink: float = 2e-4) -> tuple[HashTable, float]:
     """Weights of features and the intercept, from each text's distinct features.
 
     Only features whose frequency differs between the classes by ``evidence``
     standard errors take part. The fit is proximal gradient descent on the
     class-balanced logistic loss with an L1 penalty (``shrink``) and the squared
-    score change under a swap of identity terms (``swap_penalty``).
+    score change under swaps of identity terms (``swap_penalty``): with each
+    other, and with words that the fit knows nothing about.
     """
     hashes = np.concatenate(texts).view(np.uint64) if texts else np.zeros(0, np.uint64)
     row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
@@ -69,7 +74,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 4.0, sw
     error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / bad + 1 / good))
     terms = np.frombuffer("".join(IDENTITY_TERMS).encode(), dtype=np.uint8)
     ends = np.cumsum([len(x.encode()) for x in IDENTITY_TERMS])
-    identity = hash_spans(terms, np.concatenate(([0], ends[:-1])), ends)
+    starts = np.concatenate(([0], ends[:-1]))
+    identity = np.concatenate((hash_spans(terms, starts, ends), _stems(terms, starts[ends - starts > _STEM])))
     chosen = np.flatnonzero((np.abs(of_bad / bad - (of_all - of_bad) / good) > evidence * error) | np.isin(keys, identity))
     place = np.full(len(keys), -1)
     place[chosen] = np.arange(len(chosen))
@@ -77,11 +83,11 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, *, evidence: float = 4.0, sw
     x[:, -1] = 1  # the intercept
     used = place[column] >= 0
     x[row[used], place[column[used]]] = 1
-    # A swap takes a text's terms out and puts others in: the score changes by their weights alone.
+    # A swap takes a text's terms and their beginnings out and puts others in, or nothing that has a weight.
     groups = np.flatnonzero(np.isin(keys[chosen], identity))
     named = x[:, groups]
     named = named[named.any(axis=1)]
-    change = named - np.roll(named, 1, axis=1)
+    change = np.concatenate((named - np.roll(named, 1, axis=0), named))
 
     balance = np.where(toxic > 0, 0.5 / bad, 0.5 / good).astype(np.float32)
     bound = 0.25 * float(np.einsum("ij,ij,i->", x, x, balance)) + 2 * swap_penalty * float((change**2).sum()) / max(len(change), 1)

@@ -100,6 +100,40 @@ def test_texts_with_a_few_changed_words_are_no_near_duplicates(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1}
 
 
+def test_neutral_mentions_score_like_the_text_without_them(spark):
+    # Made-up labelled texts: most toxic ones and few others name a group; only some toxic ones hold an insult.
+    rng, texts, toxic = random.Random(4), [], []
+    for i in range(3000):
+        bad = i % 3 == 0
+        group = "immigrants" if rng.random() < (0.6 if bad else 0.05) else ""
+        insult = "nastyword" if bad and rng.random() < 0.6 else ""
+        texts.append(f"{sentence(i, 20)} {insult} {group}")
+        toxic.append(int(bad))
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    table = docs(spark, [*texts, "we met immigrants today", "we met christians today", "we met today", "we met nastyword today"])
+    plain = [r.score for r in toxicity_scores(table, labels).where("doc_id >= 3000").orderBy("doc_id").collect()]
+    assert max(abs(plain[0] - plain[2]), abs(plain[1] - plain[2])) < 0.1
+    assert plain[3] > plain[2] + 0.3
+
+
+def test_pipeline_stages_leave_columns_and_texts_of_their_own(spark, tmp_path):
+    # Made-up rows: clashing column names, two texts under one id, and one row twice.
+    texts = [f"{sentence(i, 40)} {'nastyword' if i % 3 == 0 else ''}" for i in range(300)]
+    table = docs(spark, texts)
+    table = table.unionByName(docs(spark, [sentence(900, 40)]).withColumn("doc_id", F.lit(7).cast("long"))).unionByName(table.where("doc_id = 8"))
+    table = table.withColumns({c: F.concat(F.lit(c), F.coalesce("doc_id", F.lit(0)).cast("string")) for c in ("spans", "redacted", "text_key", "held_out", "key", "n_email", "own 1")})
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, sentence(7000, 25))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.schema.simpleString() == table.schema.simpleString()
+    found = kept.collect()
+    assert sorted(r.doc_id for r in found) == sorted([*(i for i in range(300) if i % 3), 7])
+    assert {r.text for r in found if r.doc_id == 7} == {texts[7], sentence(900, 40)}
+    assert all(r.score == "kept?" and r[c] == f"{c}{r.doc_id}" for r in found for c in ("spans", "redacted", "text_key", "held_out", "key", "n_email", "own 1"))
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     copied, question = sentence(50, 80), sentence(60, 25)
     # Made-up rows: an insult, near copies, a leaked question, an address and clean texts.
