@@ -23,11 +23,19 @@ BLOCKS = frozenset("address article blockquote body center dd details div dl dt
                    "section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
-#: Words in an element's class, id or role that mark menus, notices, adverts or comments.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-                   r"navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Names of menus, notices, adverts and comments in an element's class, id or role.
+ASIDE = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
+                   r"notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget", re.I)
+#: What may stand beside these in a compound name. With any other word it names a subject: "notice-of-award" is no notice.
+PLAIN = re.compile(r"\d*|area|bar|block|body|bottom|box|buttons?|container|content|form|global|header|icons?|inner|items?|left|links?|list|main|message|module|outer|page|panel|policy|primary|right|"
+                   r"secondary|section|site|slot|thread|top|unit|wrap|wrapper", re.I)
+#: Deeper elements stay beside their parents, as in browsers, so that broken pages take no longer than others.
+DEEPEST = 500
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+_BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+_OTHER = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
+_START = re.compile(r"<[a-zA-Z/!?]")
 _NAMED = re.compile(r"(?:^|\s)(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 _SPACE = re.compile(r"\s+")
 #: A start tag of the key ends an open element of the values.
@@ -35,13 +43,23 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class Node:
-    __slots__ = ("chars", "children", "density", "left_out", "link_chars", "link_tags", "name", "parent", "tags")
+    __slots__ = ("chars", "children", "density", "depth", "left_out", "link_chars", "link_tags", "name", "parent", "tags")
 
     def __init__(self, name: str, parent: Node | None, left_out: bool = False) -> None:
         self.name, self.parent, self.left_out = name, parent, left_out
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.depth = parent.depth + 1 if parent else 0
+
+
+def _names_aside(value: str) -> bool:
+    """Does a class, id or role name something beside the article, and nothing else?"""
+    for name in value.split():
+        parts = re.split("[_-]", name)
+        if any(ASIDE.fullmatch(x) for x in parts) and all(ASIDE.fullmatch(x) or PLAIN.fullmatch(x) for x in parts):
+            return True
+    return False
 
 
 def _left_out(name: str, attributes: str, parent: Node) -> bool:
@@ -53,7 +71,7 @@ def _left_out(name: str, attributes: str, parent: Node) -> bool:
         key, value = key.lower(), value.strip("\"'")
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return True
-        if key in ("class", "id", "role") and ASIDE.search(value):
+        if key in ("class", "id", "role") and _names_aside(value):
             return True
     return False
 
@@ -67,18 +85,24 @@ def _within(node: Node | None, *names: str) -> bool:
 def parse(page: str) -> Node:
     """The page as a tree; unclosed and stray tags are put right as browsers do for common cases."""
     root = at = Node("html", None)
-    i = 0
-    while i < len(page):
-        found = _TOKEN.search(page, i)
-        text = page[i : found.start() if found else len(page)]
-        if text:
-            at.children.append(html.unescape(text))
+    i = text_from = 0
+    tag = _TAG
+    while start := _START.search(page, i):
+        found = _OTHER.match(page, start.start()) or tag.match(page, start.start())
+        if not found and tag is _TAG:  # a quote that never ends; from here on, tags end at the first bracket
+            tag = _BROKEN_TAG
+            found = tag.match(page, start.start())
         if not found:
-            break
-        i = found.end()
-        closing, name, attributes = found.groups()
-        if not name:
+            i = start.end()
+            if page.find(">", i) < 0:
+                break
             continue
+        if start.start() > text_from:
+            at.children.append(html.unescape(page[text_from : start.start()]))
+        i = text_from = found.end()
+        if found.re is _OTHER:
+            continue
+        closing, name, attributes = found.groups()
         name = name.lower()
         if closing:
             node = at
@@ -99,9 +123,11 @@ def parse(page: str) -> Node:
         at.children.append(child)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, i)
-            i = end.end() if end else len(page)
-        elif name not in VOID and not attributes.endswith("/"):
+            i = text_from = end.end() if end else len(page)
+        elif name not in VOID and not attributes.endswith("/") and child.depth < DEEPEST:
             at = child
+    if text_from < len(page):
+        at.children.append(html.unescape(page[text_from:]))
     return root
 
 

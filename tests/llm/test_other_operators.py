@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -92,6 +93,23 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_parts_named_after_their_subject():
+    part = "<div class='{}'><p>" + "word " * 20 + "</p></div>"
+    subjects, asides = ("notice-of-award", "share-price", "comments-on-policy-reform"), ("notice", "site-notice", "share-buttons", "x comments_list", "cookie-banner-2")
+    page = "<article><p>" + "first " * 20 + "</p>" + "".join(part.format(x) for x in (*subjects, *asides)) + "</article>"
+    assert main_text(page).count("\n") == len(subjects)
+
+
+def test_main_text_of_long_and_broken_pages_takes_seconds():
+    # Made-up broken markup of about a megabyte each.
+    began = time.monotonic()
+    for piece in ("<a href='x>", '<p class="x>hello ', '<p class="', "<b>", "<div>", "<b></i>", "< <", "<!--", "<p>word</p> "):
+        main_text(piece * (1_000_000 // len(piece)))
+    main_text("<b>" * 100_000 + "</i>" * 100_000)
+    assert time.monotonic() - began < 60
+    assert main_text("<p>one</p><p title='open>two</p><p>three</p>").split("\n") == ["one", "two", "three"]
+
+
 def test_texts_with_a_few_changed_words_are_no_near_duplicates(spark):
     words = sentence(70, 60).split()
     changed = [f"new{i}" if i in (15, 30, 45) else x for i, x in enumerate(words)]
