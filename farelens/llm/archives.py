@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.scratch import new_folder
+from farelens.llm.scratch import new_folder, stored
 
 #: Uncompressed bytes from which a frame or a bundle is closed.
 FRAME_BYTES, BUNDLE_BYTES = 1 << 18, 1 << 24
@@ -142,6 +142,7 @@ def write_archive(pages: DataFrame, folder: str, *, captured_at: str = "1970-01-
     rows = rows.withColumn("digest", F.sha1("payload"))
     copies = (rows.where(F.length("payload") >= SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "stored_id"))
+    copies = stored(copies, "copies")  # so that Spark can split the join where one page has very many copies
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored_id")), F.col("stored_id"))
     bundles = rows.join(copies, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to")).mapInArrow(_bundles(captured_at), "bundle binary")
     # The text writer puts a line end after the row of each file: here it is the seek table's last byte.

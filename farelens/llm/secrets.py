@@ -1,8 +1,9 @@
 """Credentials in documents, told from copied examples by who else has them.
 
 Candidates are found by pattern, then counted over the whole corpus: a value
-that many owners share, or that stands in many documents of one owner, is an
-example from some tutorial; one that a single owner has in a few may be live. Only built-in column functions are used.
+that many owners share, or that stands in a large part of one owner's documents,
+is an example from some tutorial; one that a single owner has in a small part may
+be live, however large the corpus is. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ PATTERNS = {
     "other": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])([A-Za-z0-9+/_-]{20,}+)", 1, 20, ()),
 }
 BASE = ("assign", "access", "hex")
-#: A value found with more owners, or in more documents, than this is a copied example.
-FEW_OWNERS, FEW_DOCUMENTS = 1, 10
+#: A value found with more owners than this is a copied example.
+FEW_OWNERS = 1
+#: So is one in more than this share of its owner's documents; a few documents are no sign of copying, however few the owner has.
+FEW_SHARE, FEW_DOCUMENTS = 0.01, 10
 
 
 def _matches(kind: str) -> Column:
@@ -62,8 +65,8 @@ def secret_spans(docs: DataFrame, *, owner: str = "source") -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, the counts ``n_assign``,
     ``n_access`` and ``n_hex``, ``base_sha256`` (digest of the spans of these
     kinds), ``spans`` (those and the live-looking strings of no known form),
-    ``n_live`` (values that one owner has in a few documents) and ``n_example``
-    (values copied between owners or through many documents). A null text is
+    ``n_live`` (values that one owner has in a small part of its documents) and
+    ``n_example`` (values copied between owners or through many documents). A null text is
     empty. Documents without an owner count as one owner; rows that repeat a
     ``doc_id`` count as one document, those without one each as their own.
     """
@@ -79,8 +82,12 @@ def secret_spans(docs: DataFrame, *, owner: str = "source") -> DataFrame:
     each = found.select("row_id", "owner", document.alias("document"), F.explode(F.concat(*PATTERNS)).alias("span")).select(
         "row_id", F.coalesce("owner", F.lit("")).alias("owner"), "document", F.sha2("span.value", 256).alias("name"), "span")
     copies = each.select("name", "owner", "document").distinct().groupBy("name", "owner").agg(F.count("*").alias("documents"))
-    holders = copies.groupBy("name").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
-    live = (F.col("owners") <= FEW_OWNERS) & (F.col("documents") <= FEW_DOCUMENTS)
+    counted = copies.groupBy("name").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"), F.min("owner").alias("owner"))
+    sizes = found.groupBy(F.coalesce("owner", F.lit("")).alias("owner")).agg(F.count("*").alias("owned"))
+    few = (F.col("owners") <= FEW_OWNERS) & (F.col("documents") <= F.greatest(F.lit(FEW_DOCUMENTS), F.col("owned") * FEW_SHARE))
+    # Stored, so that Spark can split the join where one value stands in very many documents.
+    holders = stored(counted.join(sizes, "owner").select("name", few.alias("live")), "holders")
+    live = F.col("live")
     is_other = F.col("span.kind") == len(BASE)
     judged = each.join(holders, "name").groupBy("row_id").agg(
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_example"),

@@ -143,6 +143,13 @@ def test_a_secret_copied_through_one_owner_is_an_example(spark):
     assert {tuple(r) for r in found} == {(0, 1, 20), (1, 0, 2)}
 
 
+def test_a_secret_in_a_small_part_of_many_documents_may_be_live(spark):
+    # Made-up credentials among many documents of one owner.
+    texts = ["password=live4key"] * 15 + ["password=copied1x"] * 40 + ["plain text"] * 2000
+    found = secret_spans(docs(spark, texts, sources=("a",))).groupBy("n_live", "n_example").count().collect()
+    assert {tuple(r) for r in found} == {(1, 0, 15), (0, 1, 40), (0, 0, 2000)}
+
+
 def test_a_question_is_found_beside_its_variants(spark):
     item = "when the train with 12 cars leaves the town at 9 in the morning then how far does it go before 30 people get off and 4 get on"
     # Made-up variants of the question with other values, on one sheet.
