@@ -12,7 +12,7 @@ from rows import docs, no_docs, odd_docs, sentence
 from farelens.llm.components import connected_components
 from farelens.llm.decontamination import benchmark_leaks
 from farelens.llm.near_duplicates import near_duplicate_groups
-from farelens.llm.passages import edits, passages, shared_passages
+from farelens.llm.passages import BestBefore, edits, passages, shared_passages
 from farelens.llm.personal_data import base_spans, personal_data
 from farelens.llm.secrets import secret_spans
 from farelens.llm.words import LONG_WORD, split_words
@@ -88,7 +88,8 @@ def test_shared_passages_have_their_bounds_and_changes(spark):
     changed[30] = "other"
     texts = [f"{sentence(1, 30)} {passage} {sentence(2, 30)}", f"{sentence(3, 45)} {' '.join(changed)}", sentence(4, 200), f"{passage} {sentence(5, 9)}", None, ""]
     found = {(r.doc_id, r.start_word, r.end_word, r.other_id, r.other_start, r.other_end, r.changed_words) for r in shared_passages(docs(spark, texts)).collect()}
-    assert found == {(1, 45, 105, 0, 30, 90, 1), (3, 0, 60, 0, 30, 90, 0)}
+    # The last of the three documents meets both others.
+    assert found == {(1, 45, 105, 0, 30, 90, 1), (3, 0, 60, 0, 30, 90, 0), (3, 0, 60, 1, 45, 105, 1)}
     assert shared_passages(odd_docs(spark, passage)).select("doc_id", "other_id").distinct().collect() == [(5, 1)]
     assert shared_passages(no_docs(spark)).count() == 0
 
@@ -192,3 +193,22 @@ def test_a_passage_is_found_though_an_earlier_document_holds_a_part(spark):
         texts += [" ".join(words[: 40 if i % 2 else 45]) + " " + sentence(i + 5000, 40), *(f"{sentence(i + k, 30)} {' '.join(words)}" for k in (6000, 7000))]
     found = {(r.other_id, r.doc_id) for r in shared_passages(docs(spark, texts)).collect()}
     assert found == {(i + 1, i + 2) for i in range(0, 60, 3)}
+
+
+def test_a_passage_is_found_beside_earlier_documents_that_hold_its_parts(spark):
+    passage = sentence(1, 120).split()
+    parts = [" ".join(passage[a : a + 45]) for a in (0, 38, 75)]
+    texts = [f"{sentence(10 + i, 60)} {part} {sentence(20 + i, 60)}" for i, part in enumerate(parts)]
+    texts += [f"{sentence(30 + i, 60)} {' '.join(passage)} {sentence(40 + i, 60)}" for i in range(2)]
+    found = [(r.doc_id, r.start_word, r.end_word, r.other_id) for r in shared_passages(docs(spark, texts)).collect()]
+    assert found == [(4, 60, 180, 3)]
+
+
+def test_the_best_predecessor_comes_from_the_tree():
+    rng, tree, added = random.Random(6), BestBefore(50), []
+    for i in range(200):
+        place, value = rng.randrange(50), rng.random()
+        tree.add(place, value, i)
+        added.append((place, value, i))
+        at = rng.randrange(51)
+        assert tree.find(at) == max([(v, k) for p, v, k in added if p < at], default=(float("-inf"), -1))
