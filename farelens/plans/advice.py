@@ -6,7 +6,7 @@ headline reads trips once for all of its topics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import (
@@ -136,3 +136,31 @@ def headline_advice(trips: DataFrame, minutes: tuple[int, int] = reports.PLAUSIB
                  (share if topic == "distance" else F.col(f"{topic}.value")).alias("value"))
         for topic, measure in measures.items()])))
     return lines.filter(F.col("choice").isNotNull())
+
+
+def backtest_advice(trips: DataFrame, min_zone_trips: int = 1000) -> DataFrame:
+    """What following one month's advice would have earned in the next month.
+
+    ``trips`` are silver trips with ``source_month``. The best hour, weekday and busy
+    zone of each month are tried on the next month present: ``gain`` is how much more
+    a trip earned there than the month's mean trip. Trips are counted once, by month
+    and choice; all else works on these few rows.
+    """
+    def choice(topic: str, value: Column, place: Column) -> Column:
+        return F.struct(F.lit(topic).alias("topic"), value.cast("string").alias("choice"), place.cast("bigint").alias("place"))
+
+    paid = trips.filter(F.col("total_earnings").isNotNull() & ~F.isnan("total_earnings"))
+    options = F.array(choice("all", F.lit("all"), F.lit(0)), choice("hour", F.col("pickup_hour"), F.col("pickup_hour")),
+                      choice("day", weekday_name("pickup_date"), weekday_number("pickup_date")), choice("zone", F.col("pickup_zone"), F.lit(0)))
+    seen = (paid.select("source_month", "total_earnings", F.inline(options)).filter("choice IS NOT NULL")
+            .groupBy("source_month", "topic", "choice", "place").agg(F.count("*").alias("n"), F.avg("total_earnings").alias("mean"))
+            .checkpoint())  # read three times
+    whole = seen.filter("topic = 'all'")
+    months = whole.select(F.lag("source_month").over(Window.orderBy("source_month")).alias("learned"), "source_month", F.col("mean").alias("all_earnings")).filter("learned IS NOT NULL")
+    best = Window.partitionBy("source_month", "topic").orderBy(F.desc(round_half_away("mean", 2)), "place", "choice")
+    advised = (seen.filter(F.col("topic").isin("hour", "day") | ((F.col("topic") == "zone") & (F.col("n") >= min_zone_trips)))
+               .withColumn("rank", F.row_number().over(best)).filter("rank = 1").select(F.col("source_month").alias("learned"), "topic", "choice"))
+    followed = seen.select("source_month", "topic", "choice", F.col("n").alias("followed_trips"), F.col("mean").alias("followed_earnings"))
+    return (months.join(advised, "learned").join(followed, ["source_month", "topic", "choice"], "left")
+            .select("source_month", "topic", "choice", F.coalesce("followed_trips", F.lit(0)).alias("followed_trips"), "followed_earnings", "all_earnings",
+                    (F.col("followed_earnings") - F.col("all_earnings")).alias("gain")))

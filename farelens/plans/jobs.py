@@ -9,6 +9,8 @@ incremental refresh, streaming) live in :mod:`farelens.plans.stages` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,6 +164,10 @@ def headline_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.headline_advice(_silver(spark, data_dir))
 
 
+def backtest_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return advice.backtest_advice(inputs.silver(spark, data_dir, keep=("source_month",)))
+
+
 # --- where to wait, when to start, which trips to take ------------------------
 
 def start_zone_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +212,15 @@ def predict_trip_earnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                             silver.filter((F.col("pickup_date") >= month) & (F.col("pickup_date") < F.add_months(month, 1))))
 
 
+def forecast_zone_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast trips of the newest month beside those that took place, for each zone, day and hour."""
+    month = dt.date.fromisoformat(inputs.bronze(spark, data_dir).agg(F.max("source_month")).first()[0] + "-01")
+    silver, keys = _silver(spark, data_dir), ["pickup_zone", "pickup_date", "pickup_hour"]
+    forecast = prediction.forecast_zone_demand(silver.filter(F.col("pickup_date") < F.lit(month)), inputs.zones(spark, data_dir), month)
+    taken = silver.filter(F.trunc("pickup_date", "month") == F.lit(month)).groupBy(*keys).agg(F.count("*").alias("trips"))
+    return forecast.join(taken, keys, "left").select(*keys, F.coalesce("trips", F.lit(0)).alias("trips"), "forecast_trips")
+
+
 # --- diagnostics ------------------------------------------------------------
 
 def fare_component_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

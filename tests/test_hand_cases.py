@@ -258,3 +258,14 @@ def test_hot_zone_is_combined_before_the_shuffle(spark):
     assert plan.count("HashAggregate") >= 2
     top = rows(report)
     assert top[0][:3] == ("Hot", "B", 3000)
+
+
+def test_backtest_tries_advice_on_the_next_month(spark):
+    monday, tuesday = dt.date(2023, 1, 2), dt.date(2023, 1, 3)
+    # January speaks for nine o'clock, Tuesday and zone B; there is no February.
+    rows = [("2023-01", 8, monday, "A", 10.0), ("2023-01", 8, monday, "A", 12.0), ("2023-01", 9, tuesday, "B", 20.0), ("2023-01", 9, tuesday, "B", 20.0),
+            ("2023-01", 9, tuesday, "C", 90.0), ("2023-01", 9, tuesday, None, None),
+            ("2023-03", 9, monday, "B", 30.0), ("2023-03", 8, monday, "A", 10.0), ("2023-03", 8, monday, "A", float("nan"))]
+    trips = spark.createDataFrame(rows, "source_month string, pickup_hour long, pickup_date date, pickup_zone string, total_earnings double")
+    found = {tuple(r) for r in advice.backtest_advice(trips, min_zone_trips=2).collect()}
+    assert found == {("2023-03", "hour", "9", 1, 30.0, 20.0, 10.0), ("2023-03", "day", "Tuesday", 0, None, 20.0, None), ("2023-03", "zone", "B", 1, 30.0, 20.0, 10.0)}

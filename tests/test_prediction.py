@@ -34,3 +34,21 @@ def test_error_is_under_half_of_a_constant(spark, small_dir):
     error = statistics.median(abs(r["predicted_earnings"] - r["total_earnings"]) for r in known)
     assert error <= statistics.median(abs(constant - r["total_earnings"]) for r in known) / 2
     assert len(rows) == silver.filter("pickup_date BETWEEN '2023-06-01' AND '2023-06-30'").count()
+
+
+def test_forecast_demand(spark, small_dir):
+    zones = spark.createDataFrame([("A",), ("B",), ("A",), (None,)], "Zone string")
+    # Made-up trips: March has 31 days; zone A has 62 trips at eight, zone B none.
+    past = spark.createDataFrame([("A", 8, dt.date(2023, 3, 1 + i // 2)) for i in range(62)], "pickup_zone string, pickup_hour long, pickup_date date")
+    found = {(r[0], r[1].day, r[2]): r[3] for r in prediction.forecast_zone_demand(past, zones, dt.date(2023, 4, 1)).collect()}
+    assert len(found) == 2 * 30 * 24
+    assert all(n == (2.0 if (zone, hour) == ("A", 8) else 0.0) for (zone, _, hour), n in found.items())
+    nothing = prediction.forecast_zone_demand(past.limit(0), zones, dt.date(2023, 4, 1))
+    assert [tuple(r) for r in nothing.groupBy("forecast_trips").count().collect()] == [(0.0, 1440)]
+
+    rows = jobs.forecast_zone_demand_job(spark, small_dir).collect()
+    may = {}
+    for zone, hour, day in inputs.silver(spark, small_dir).select("pickup_zone", "pickup_hour", "pickup_date").collect():
+        if (day.year, day.month) == (2023, 5):
+            may[zone, hour] = may.get((zone, hour), 0) + 1 / 31
+    assert sum((r["trips"] - r["forecast_trips"]) ** 2 for r in rows) <= sum((r["trips"] - may.get((r["pickup_zone"], r["pickup_hour"]), 0)) ** 2 for r in rows)
