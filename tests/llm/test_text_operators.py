@@ -6,13 +6,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from rows import docs, no_docs, odd_docs, sentence
 
 from farelens.llm.components import connected_components
 from farelens.llm.decontamination import benchmark_leaks
 from farelens.llm.near_duplicates import near_duplicate_groups
-from farelens.llm.passages import BestBefore, edits, passages, shared_passages
+from farelens.llm.passages import BestBefore, edits, link, pack, passages, shared_passages, unpack
 from farelens.llm.personal_data import base_spans, personal_data
 from farelens.llm.secrets import secret_spans
 from farelens.llm.words import LONG_WORD, split_words
@@ -212,3 +213,34 @@ def test_the_best_predecessor_comes_from_the_tree():
         added.append((place, value, i))
         at = rng.randrange(51)
         assert tree.find(at) == max([(v, k) for p, v, k in added if p < at], default=(float("-inf"), -1))
+
+
+def test_packed_columns_come_back():
+    columns = np.array([[0, -5, 1 << 40, 7], [3, 3, 3, 3], [0, 0, 0, 0]])
+    assert (unpack(pack(*columns), 3) == columns).all()
+    assert unpack(pack(*columns[:, :0]), 3).shape == (3, 0)
+
+
+def test_places_meet_the_first_and_last_holder_of_their_seed():
+    rng = np.random.default_rng(4)
+    seeds, docs = rng.integers(0, 12, 300), rng.integers(0, 30, 300)
+    at = np.arange(300)
+    expected = set()
+    for seed in set(seeds.tolist()):
+        places = sorted((d, a) for s, d, a in zip(seeds.tolist(), docs.tolist(), at.tolist(), strict=True) if s == seed)
+        for holder in places[0], min(p for p in places if p[0] == places[-1][0]):
+            # A place in the first document is matched from the last one's side.
+            expected |= {(max(p, holder), min(p, holder)) for p in places if p[0] != holder[0] and (holder == places[0] or p[0] != places[0][0])}
+    matches, left = link(seeds, docs, at)
+    assert {((d, a), (o, b)) for d, o, a, b in zip(*(x.tolist() for x in matches), strict=True)} == expected
+    # With very common seeds, every place is either matched at once or left for later.
+    matches, left = link(seeds, docs, at, 5)
+    assert set(matches[2].tolist()) | set(matches[3].tolist()) | set(left.tolist()) == set(range(300)) and len(left) < 150
+
+
+def test_a_passage_in_very_many_documents_is_found_in_each(spark):
+    passage = sentence(77, 60)
+    texts = docs(spark, [f"{sentence(100 + i, 19)} before{i} {passage} after{i} {sentence(300 + i, 20)}" for i in range(60)]).coalesce(1)
+    found = shared_passages(texts).select("doc_id", "start_word", "end_word", "other_id", "other_start", "other_end").collect()
+    assert {r.doc_id for r in found} | {r.other_id for r in found} == set(range(60)) and len(found) < 180
+    assert {tuple(r)[1:3] + tuple(r)[4:] for r in found} == {(20, 80, 20, 80)}
