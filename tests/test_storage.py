@@ -68,6 +68,15 @@ def test_several_months_and_schema_drift(spark, scratch):
     assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, bronze.collect()), key=repr)
 
 
+def test_rows_of_a_delivery_stay_where_they_are_read(spark, small_dir):
+    rows = inputs.trip_rows(spark, small_dir)
+    chosen = [tuple(r) for r in rows.select("source_file", "delivered_at").distinct().orderBy("delivered_at").collect()][1:4:2]
+    found = stages.rows_of(rows, chosen)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert {tuple(r) for r in found.select("source_file", "delivered_at").distinct().collect()} == set(chosen)
+
+
 def test_no_matching_file_is_an_error(spark, scratch):
     with pytest.raises(NoMonthlyFiles):
         read_trip_files(spark, f"{scratch}/empty")
