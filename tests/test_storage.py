@@ -68,6 +68,18 @@ def test_several_months_and_schema_drift(spark, scratch):
     assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, bronze.collect()), key=repr)
 
 
+def test_a_trip_file_may_be_a_folder_of_files(spark, scratch):
+    data = f"{scratch}/data"
+    write_trip_file(data, "yellow_tripdata_2023-01.parquet", True, [dt.datetime(2023, 1, 5, 8)])
+    for month in (2, 3):
+        for part in range(3):
+            write_trip_file(f"{data}/yellow_tripdata_2023-0{month}.parquet", f"part-{part}.parquet", False, [dt.datetime(2023, month, 1 + part, 7)])
+    open(f"{local(data)}/yellow_tripdata_2023-02.parquet/_SUCCESS", "w").close()  # the other folder is still being written
+    rows = read_trip_files(spark, data).groupBy("source_file", "delivered_at").count().collect()
+    assert {r["source_file"]: r["count"] for r in rows} == {"yellow_tripdata_2023-01.parquet": 1, "yellow_tripdata_2023-02.parquet": 3}
+    assert len(rows) == 2 and all(r["delivered_at"] for r in rows)
+
+
 def test_rows_of_a_delivery_stay_where_they_are_read(spark, small_dir):
     rows = inputs.trip_rows(spark, small_dir)
     chosen = [tuple(r) for r in rows.select("source_file", "delivered_at").distinct().orderBy("delivered_at").collect()][1:4:2]
