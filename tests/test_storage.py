@@ -86,6 +86,7 @@ def test_rows_of_a_delivery_stay_where_they_are_read(spark, small_dir):
     found = stages.rows_of(rows, chosen)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
     assert {tuple(r) for r in found.select("source_file", "delivered_at").distinct().collect()} == set(chosen)
 
 
