@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import normalize
-from farelens.plans import daily, inputs, stages
+from farelens.plans import daily, inputs, reports, stages
 from farelens.sources.tables import TableStore
 from test_storage import local
 
@@ -65,6 +65,20 @@ def test_daily_runs_load_what_is_new(spark, small_dir, scratch):
     rows.unpersist()
 
 
+def test_reports_are_renewed_from_the_changed_files_alone(spark, small_dir, scratch):
+    sample, lines = inputs.trip_rows(spark, small_dir), inputs.zone_lines(spark, small_dir)
+    first, second = "yellow_tripdata_2023-03.parquet", "yellow_tripdata_2023-04.parquet"
+    rows = (_delivery(sample, first, first, "2023-04-01 08:00:00").union(_delivery(sample, second, second, "2023-04-01 09:00:00"))
+            .union(_delivery(sample, "yellow_tripdata_2023-06.parquet", first, "2023-04-03 08:00:00")))
+    store = TableStore(spark, scratch)
+    for day in (1, 3):
+        daily.run_day(store, rows, lines, dt.date(2023, 4, day))
+    assert [sorted(files) for files in store.loads(stages.TOTALS_TABLE).values()] == [[first, second], [first]]
+    silver = stages.read_silver(store)
+    for name in ("earnings_by_zone", "earnings_by_hour", "payment_type_analysis", "hourly_rate_by_zone"):
+        assert normalize(store.read(f"gold_{name}").collect()) == normalize(getattr(reports, name)(silver).collect())
+
+
 def test_replayed_days_equal_a_full_rebuild(spark, odd_dir, scratch):
     store = TableStore(spark, scratch)
     rows, lines = inputs.trip_rows(spark, odd_dir), inputs.zone_lines(spark, odd_dir)
